@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from visitflow.functions.numeric import gap_mean, nan_to_null, ratio, to_flag, to_number
 from visitflow.functions.text import is_missing_like
 from visitflow.operators.ordered import sequence
-from visitflow.sources.literal import (DIMENSIONS_SCHEMA, decode_literal_list, literal_list_head,
+from visitflow.sources.literal import (DIMENSIONS_SCHEMA, PRODUCT_SCHEMA, decode_literal_list, literal_list_head,
                                       read_first_hit)
 
 VISITOR = "full_visitor_id"
@@ -100,9 +100,7 @@ def product_list_features(hit: Column = F.col("hit")) -> list[Column]:
 
     Lists of a missing first hit count as empty.  Prices stay in millionths.
     """
-    products = F.coalesce(hit.getField("product"),
-                          F.array().cast(T.ArrayType(T.StructType([
-                              T.StructField(f, T.StringType()) for f in PRODUCT_FIELDS]))))
+    products = F.coalesce(hit.getField("product"), F.array().cast(T.ArrayType(PRODUCT_SCHEMA)))
     promos = hit.getField("promotion")
     prices = F.transform(products, lambda p: to_number(p.getField("productPrice")))
     positions = F.transform(products, lambda p: to_number(p.getField("productListPosition")))
