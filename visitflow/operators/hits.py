@@ -133,10 +133,17 @@ def sentinel_repair(hit: Column = F.col("hit")) -> list[Column]:
 HIT_ORDER = ["visit_start_time", "session_id", "loaded_at", "row_tiebreak"]
 
 
+HIT_CARRY = ["hit_number", "product_len", "max_price"]
+
+
 def with_hit_prev_ratios(rows: DataFrame, keys=("split", VISITOR)) -> DataFrame:
     """Ratios of hit number, product count and max price to the previous visit;
     0 on a visitor's first row."""
-    seq = sequence(rows, list(keys), HIT_ORDER, ["hit_number", "product_len", "max_price"])
+    return hit_ratio_columns(sequence(rows, list(keys), HIT_ORDER, HIT_CARRY))
+
+
+def hit_ratio_columns(seq: DataFrame) -> DataFrame:
+    """Ratio columns from a sequenced frame carrying ``prev_`` hit values."""
     first = F.col("rn") == 1
     out = seq
     for src, name in (("hit_number", "hit_number_ratio"), ("product_len", "product_len_ratio"),

@@ -82,10 +82,18 @@ def with_page_ratios(rows: DataFrame) -> DataFrame:
             .withColumn("avg_time_per_page", ratio(F.col("time_on_site"), F.col("pageviews"))))
 
 
-def with_gaps(rows: DataFrame) -> DataFrame:
-    """rn, days since the previous visit and hits / page-view ratios to it."""
-    seq = sequence(rows, ["split", VISITOR], ORDER,
-                   ["visit_start_time", "hits", "pageviews"])
+GAP_CARRY = ["visit_start_time", "hits", "pageviews"]
+
+
+def with_gaps(rows: DataFrame, extra_carry=(), extra=None) -> DataFrame:
+    """rn, days since the previous visit and hits / page-view ratios to it.
+
+    ``extra_carry`` adds more previous-row values to the same pass and
+    ``extra`` (a function of the sequenced frame) derives columns from them.
+    """
+    seq = sequence(rows, ["split", VISITOR], ORDER, GAP_CARRY + list(extra_carry))
+    if extra is not None:
+        seq = extra(seq)
     first = F.col("rn") == 1
     return (seq
             .withColumn("days_since_last",

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from visitflow.operators.lookup import checked_broadcast
 
 OTHERS = "others"
 VISITOR = "full_visitor_id"
@@ -194,20 +193,86 @@ def apply_overrides(vocab: DataFrame, overrides: DataFrame, scope: str) -> DataF
             .drop("_ocode"))
 
 
-def collapse(df: DataFrame, columns: Sequence[str], vocab: DataFrame) -> DataFrame:
-    """Values outside their column's vocabulary become 'others' (NULL matches
-    a NULL vocabulary entry)."""
-    members = checked_broadcast(vocab.select("column_name", "value").persist())
+def _lookup_row(table: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row holding, per column, a map value -> struct(fields) of its
+    non-NULL vocabulary entries, the entry of a NULL value, and whether a
+    NULL value is in the vocabulary."""
+    aggs = []
+    for c in columns:
+        sel = F.col("column_name") == c
+        entry = F.struct(*[F.col(f).cast("double").alias(f) for f in fields]) if fields \
+            else F.struct(F.lit(True).alias("_in"))
+        aggs += [
+            F.map_from_entries(F.collect_list(F.when(sel & F.col("value").isNotNull(),
+                                                     F.struct(F.col("value"), entry))))
+            .alias(f"_map_{c}"),
+            F.max(F.when(sel & F.col("value").isNull(), entry)).alias(f"_null_{c}"),
+            F.max(F.when(sel & F.col("value").isNull(), F.lit(True))).alias(f"_hasnull_{c}"),
+        ]
+    return table.agg(*aggs)
+
+
+MAP_LOOKUP_MAX_ENTRIES = 500_000
+
+
+def encode(df: DataFrame, columns: Sequence[str], table: DataFrame,
+           fields: Sequence[str] = ("code", "mean", "freq")) -> DataFrame:
+    """Collapse each column to its vocabulary ('others' outside it; a NULL
+    value stays when NULL is in the vocabulary) and add ``<c>_<field>`` of
+    the collapsed value.
+
+    With at most ``MAP_LOOKUP_MAX_ENTRIES`` vocabulary rows the lookups are
+    hash-map probes against a single broadcast row; beyond that each column
+    is resolved by a shuffle join.
+    """
+    columns, fields = list(columns), list(fields)
+    table = table.where(F.col("column_name").isin(columns)).select(
+        "column_name", "value", *fields).persist()
+    if table.count() > MAP_LOOKUP_MAX_ENTRIES:
+        return _encode_by_join(df, columns, table, fields)
+    out = df.crossJoin(F.broadcast(_lookup_row(table, columns, fields)))
+    collapsed = {}
+    for c in columns:
+        raw, m = F.col(c), F.col(f"_map_{c}")
+        member = F.when(raw.isNull(), F.coalesce(F.col(f"_hasnull_{c}"), F.lit(False))) \
+            .otherwise(F.map_contains_key(m, raw))
+        collapsed[c] = F.when(member, raw).otherwise(F.lit(OTHERS))
+    keep = [F.col(c) for c in df.columns if c not in collapsed]
+    out = out.select(*keep, *[v.alias(c) for c, v in collapsed.items()],
+                     *[F.col(f"_{k}_{c}") for c in columns for k in ("map", "null")])
+    if fields:
+        looked = []
+        for c in columns:
+            entry = F.when(F.col(c).isNull(), F.col(f"_null_{c}")).otherwise(
+                F.try_element_at(F.col(f"_map_{c}"), F.col(c)))
+            looked += [entry.getField(f).alias(f"{c}_{f}") for f in fields]
+        out = out.select(*[F.col(c) for c in df.columns], *looked)
+    else:
+        out = out.select(*[F.col(c) for c in df.columns])
+    return out
+
+
+def _encode_by_join(df: DataFrame, columns, table: DataFrame, fields) -> DataFrame:
     out = df
     for c in columns:
-        m = members.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.lit(True).alias(f"_in_{c}"))
-        out = (out.join(m, out[c].eqNullSafe(m[f"_v_{c}"]), "left")
+        t = table.where(F.col("column_name") == c)
+        members = t.select(F.col("value").alias(f"_v_{c}"), F.lit(True).alias(f"_in_{c}"))
+        out = (out.join(members, out[c].eqNullSafe(members[f"_v_{c}"]), "left")
                .withColumn(c, F.when(F.col(f"_in_{c}"), F.col(c)).otherwise(F.lit(OTHERS)))
                .drop(f"_v_{c}", f"_in_{c}"))
+        if fields:
+            vals = t.select(F.col("value").alias(f"_v_{c}"),
+                            *[F.col(f).cast("double").alias(f"{c}_{f}") for f in fields])
+            out = out.join(vals, out[c].eqNullSafe(vals[f"_v_{c}"]), "left").drop(f"_v_{c}")
     return out
 
 
+def collapse(df: DataFrame, columns: Sequence[str], vocab: DataFrame) -> DataFrame:
+    """Values outside their column's vocabulary become 'others' (NULL stays
+    only when NULL is itself a vocabulary value)."""
+    return encode(df, columns, vocab, fields=())
+
+
 def first_values(rows: DataFrame, columns: Sequence[str], order: Sequence[str],
                  keys: Sequence[str] = (VISITOR,), label: str | None = "label") -> DataFrame:
     """Per key, each column's first non-NULL value by ``order``."""
@@ -232,16 +297,3 @@ def category_encodings(first: DataFrame, columns: Sequence[str], vocab: DataFram
              .select("column_name", "value", "mean",
                      (F.col("_k") / F.col("_visitors")).alias("freq")))
     return vocab.join(stats, ["column_name", "value"], "left")
-
-
-def encode(df: DataFrame, columns: Sequence[str], encodings: DataFrame,
-           fields: Sequence[str] = ("code", "mean", "freq")) -> DataFrame:
-    """Add ``<c>_<field>`` looked up by each (already collapsed) value."""
-    table = checked_broadcast(encodings.persist())
-    out = df
-    for c in columns:
-        t = table.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"),
-            *[F.col(f).cast("double").alias(f"{c}_{f}") for f in fields])
-        out = out.join(t, out[c].eqNullSafe(t[f"_v_{c}"]), "left").drop(f"_v_{c}")
-    return out

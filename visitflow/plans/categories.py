@@ -166,16 +166,22 @@ def encoding_override(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_by_visit(rows: DataFrame, columns, encodings: DataFrame, buckets: int,
                      keys=("split", VISITOR)) -> DataFrame:
     """Per visitor, first non-NULL code/mean/freq of each column in visit
-    buckets 1..n (bucket n holds visits n and later); ``rows`` need ``rn``."""
-    collapsed = V.collapse(rows, columns, encodings.select("column_name", "value"))
-    enc = V.encode(collapsed, columns, encodings)
-    bucket = F.least(F.col("rn"), F.lit(buckets))
+    buckets 1..n (bucket n holds visits n and later); ``rows`` need ``rn``.
+
+    Buckets below n hold exactly one visit (position = bucket), so they are
+    read off that row; only the last bucket needs a first-non-NULL by
+    position.  Both are partial aggregates.
+    """
+    enc = V.encode(rows, columns, encodings)
+    rn = F.col("rn")
     aggs = []
     for c in columns:
         for f in ("code", "mean", "freq"):
-            for b in range(1, buckets + 1):
-                v = F.when(bucket == b, F.col(f"{c}_{f}"))
-                aggs.append(first_by(v, ORDER).alias(f"{c}_{f}_{b}"))
+            x = F.col(f"{c}_{f}")
+            for b in range(1, buckets):
+                aggs.append(F.max(F.when(rn == b, x)).alias(f"{c}_{f}_{b}"))
+            aggs.append(F.min_by(x, F.when((rn >= buckets) & x.isNotNull(), rn))
+                        .alias(f"{c}_{f}_{buckets}"))
     return enc.groupBy(*keys).agg(*aggs)
 
 

@@ -99,8 +99,7 @@ def hit_category_encode(spark: SparkSession, data_dir: str, column: str = "page_
     # the first row's value as it is (NULL kept), then collapsed and encoded
     first_rows = rows.groupBy(VISITOR).agg(
         F.min_by(F.col(column), F.struct(*[F.col(c) for c in ORDER])).alias(column))
-    coded = V.encode(V.collapse(first_rows, [column], enc.select("column_name", "value")),
-                     [column], enc)
+    coded = V.encode(first_rows, [column], enc)
     return coded.select(VISITOR, F.col(f"{column}_code").alias("code"),
                         F.col(f"{column}_mean").alias("mean"), F.col(f"{column}_freq").alias("freq"))
 
