@@ -230,7 +230,10 @@ def encode(df: DataFrame, columns: Sequence[str], table: DataFrame,
         "column_name", "value", *fields).persist()
     if table.count() > MAP_LOOKUP_MAX_ENTRIES:
         return _encode_by_join(df, columns, table, fields)
-    out = df.crossJoin(F.broadcast(_lookup_row(table, columns, fields)))
+    # The lookup row is joined to every row through a constant key, as a
+    # broadcast hash join of one row.
+    row = _lookup_row(table, columns, fields).withColumn("_one", F.lit(1))
+    out = df.withColumn("_one", F.lit(1)).join(F.broadcast(row), "_one").drop("_one")
     collapsed = {}
     for c in columns:
         raw, m = F.col(c), F.col(f"_map_{c}")
@@ -289,11 +292,10 @@ def category_encodings(first: DataFrame, columns: Sequence[str], vocab: DataFram
     NULL values never match here (plain equality), so a NULL vocabulary entry
     keeps NULL mean and frequency.
     """
-    total = first.agg(F.count(F.lit(1)).alias("_visitors"))
+    visitors = first.count()
     stats = (unpivot_values(first, columns, ids=["label"])
              .groupBy("column_name", "value")
              .agg(F.avg("label").alias("mean"), F.count("label").alias("_k"))
-             .crossJoin(F.broadcast(total))
              .select("column_name", "value", "mean",
-                     (F.col("_k") / F.col("_visitors")).alias("freq")))
+                     (F.col("_k") / F.lit(float(max(visitors, 1)))).alias("freq")))
     return vocab.join(stats, ["column_name", "value"], "left")

@@ -132,9 +132,66 @@ def top_visitors_by_visits(spark: SparkSession, data_dir: str, top: int = 10) ->
     per_visitor = df.select(VISITOR, _totals("hits").alias("_hits")).groupBy(VISITOR).agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count_if(F.col("_hits") == 1) / F.count(F.lit(1))).alias("one_hit_share"))
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
+    # The grand total is one number; it is computed once and passed as a literal.
+    total = df.count()
     ranked = per_visitor.orderBy(F.desc("rows"), F.asc(VISITOR)).limit(top)
     w = Window.orderBy(F.desc("rows"), F.asc(VISITOR))
-    return (ranked.crossJoin(F.broadcast(total))
-            .select(F.row_number().over(w).cast("int").alias("rank"), VISITOR, "rows",
-                    (F.col("rows") / F.col("_all")).alias("share"), "one_hit_share"))
+    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), VISITOR, "rows",
+                         (F.col("rows") / F.lit(float(max(total, 1)))).alias("share"),
+                         "one_hit_share")
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the reports return.
+
+TOP_VISITORS_BY_VISITS_SQL = """
+WITH per AS (
+  SELECT full_visitor_id, count(*) AS rows,
+         avg(CASE WHEN TRY_CAST(json_extract_string(totals, '$.hits') AS DOUBLE) = 1
+                  THEN 1.0 ELSE 0.0 END) AS one_hit_share
+  FROM visits GROUP BY full_visitor_id)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, full_visitor_id) AS INTEGER) AS rank,
+       full_visitor_id, rows, rows / (SELECT count(*) FROM visits) AS share, one_hit_share
+FROM per ORDER BY rows DESC, full_visitor_id LIMIT 10
+"""
+
+VISITOR_REVENUE_HISTORY_SQL = """
+WITH rows AS (SELECT * FROM visits UNION SELECT * FROM scoring_visits),
+r AS (SELECT full_visitor_id, visit_start_time, visit_number,
+             TRY_CAST(json_extract_string(totals, '$.transactionRevenue') AS DOUBLE) AS rev
+      FROM rows)
+SELECT full_visitor_id,
+       make_timestamp(min(visit_start_time) * 1000000) AS first_visit,
+       make_timestamp(max(visit_start_time) * 1000000) AS last_visit,
+       count(*) AS visits, count(*) FILTER (WHERE rev > 0) AS purchases,
+       coalesce(sum(rev), 0) / 1000000.0 AS revenue, max(visit_number) AS max_visit_number
+FROM r GROUP BY full_visitor_id
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH rows AS (
+  SELECT 'history' AS export, epoch_us(loaded_at) AS lus, visit_start_time FROM visits
+  UNION ALL
+  SELECT 'scoring', epoch_us(loaded_at), visit_start_time FROM scoring_visits),
+r AS (SELECT export, CAST(make_timestamp(lus) AS DATE) AS load_day,
+             (lus / 1000000.0 - visit_start_time) / 3600.0 AS lag FROM rows)
+SELECT export, load_day, count(*) AS rows, count(*) FILTER (WHERE lag > 48) AS late_rows,
+       max(lag) AS max_lag_hours
+FROM r GROUP BY export, load_day
+"""
+
+REPEAT_DELIVERY_AUDIT_SQL = """
+WITH rows AS (
+  SELECT 'history' AS export, * FROM visits
+  UNION ALL
+  SELECT 'scoring' AS export, * FROM scoring_visits),
+d AS (SELECT DISTINCT * FROM rows),
+per AS (SELECT export, count(*) AS rows, count(DISTINCT session_id) AS sessions
+        FROM rows GROUP BY export),
+dist AS (SELECT export, count(*) AS distinct_rows FROM d GROUP BY export),
+conf AS (SELECT export, count(*) AS conflicting_sessions
+         FROM (SELECT export, session_id FROM d GROUP BY export, session_id
+               HAVING count(*) >= 2) GROUP BY export)
+SELECT per.export, per.rows, dist.distinct_rows, per.rows - dist.distinct_rows AS copies,
+       per.sessions, coalesce(conf.conflicting_sessions, 0) AS conflicting_sessions
+FROM per JOIN dist USING (export) LEFT JOIN conf USING (export)
+"""

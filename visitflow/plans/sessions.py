@@ -106,3 +106,13 @@ def visit_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.dayofmonth(day).alias("visit_day"),
                      weekday_text(day).alias("visit_day_of_week"),
                      utc_hour(F.col("visit_start_time")).alias("visit_hour"))
+
+
+# Reference SQL (DuckDB): UTC calendar parts of each visit start.
+VISIT_TIME_PARTS_SQL = """
+SELECT session_id, make_timestamp(visit_start_time * 1000000) AS visit_time,
+       CAST(day(make_timestamp(visit_start_time * 1000000)) AS INTEGER) AS visit_day,
+       CAST(isodow(make_timestamp(visit_start_time * 1000000)) - 1 AS VARCHAR) AS visit_day_of_week,
+       CAST(hour(make_timestamp(visit_start_time * 1000000)) AS INTEGER) AS visit_hour
+FROM visits
+"""
