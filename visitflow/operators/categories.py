@@ -92,9 +92,11 @@ HIT_CATEGORY_SOURCES = {
 HIT_CATEGORIES = list(HIT_CATEGORY_SOURCES) + ["dimension_value", "dimension_index"]
 
 
-def cleaned_hit_categories(hit: Column = F.col("hit"),
-                           dims: Column = F.col("dimensions")) -> list[Column]:
+def cleaned_hit_categories(hit: Column | None = None,
+                           dims: Column | None = None) -> list[Column]:
     """text_clean of the first hit's and first custom dimension's categories."""
+    hit = F.col("hit") if hit is None else hit
+    dims = F.col("dimensions") if dims is None else dims
     first_dim = F.try_element_at(dims, F.lit(1))
     out = [clean_text(f(hit)).alias(n) for n, f in HIT_CATEGORY_SOURCES.items()]
     out += [clean_text(first_dim.getField("value")).alias("dimension_value"),

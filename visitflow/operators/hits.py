@@ -48,8 +48,9 @@ def hit_products(hit: Column) -> Column:
                        ).cast(PRODUCTS_TYPE)
 
 
-def first_hit_columns(hit: Column = F.col("hit")) -> list[Column]:
+def first_hit_columns(hit: Column | None = None) -> list[Column]:
     """Typed columns of the first hit (all NULL when there is no hit)."""
+    hit = F.col("hit") if hit is None else hit
     g = hit.getField
     page, app, cg = g("page"), g("appInfo"), g("contentGroup")
     return [
@@ -95,11 +96,12 @@ FIRST_HIT_COLUMNS = [
 ]
 
 
-def product_list_features(hit: Column = F.col("hit")) -> list[Column]:
+def product_list_features(hit: Column | None = None) -> list[Column]:
     """Size, mean/max price, max position, first category; promotion count.
 
     Lists of a missing first hit count as empty.  Prices stay in millionths.
     """
+    hit = F.col("hit") if hit is None else hit
     products = F.coalesce(hit.getField("product"), F.array().cast(T.ArrayType(PRODUCT_SCHEMA)))
     promos = hit.getField("promotion")
     prices = F.transform(products, lambda p: to_number(p.getField("productPrice")))
@@ -116,8 +118,9 @@ def product_list_features(hit: Column = F.col("hit")) -> list[Column]:
     ]
 
 
-def sentinel_repair(hit: Column = F.col("hit")) -> list[Column]:
+def sentinel_repair(hit: Column | None = None) -> list[Column]:
     """Screen depth (missing -> 1), content-group views (missing -> 0), hit number (missing -> 0)."""
+    hit = F.col("hit") if hit is None else hit
     def repaired(text: Column, default: float) -> Column:
         return F.when(text.isNull() | is_missing_like(text), F.lit(default)).otherwise(
             to_number(text))
