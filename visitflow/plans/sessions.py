@@ -116,3 +116,47 @@ SELECT session_id, make_timestamp(visit_start_time * 1000000) AS visit_time,
        CAST(hour(make_timestamp(visit_start_time * 1000000)) AS INTEGER) AS visit_hour
 FROM visits
 """
+
+
+# Reference SQL (DuckDB) for the window jobs.  Feature and label ranges of
+# the three windows, both ends inclusive, on the UTC date of the visit start.
+WINDOW_ROWS_SQL = """
+WITH w(split, x0, x1, l0, l1) AS (VALUES
+  ('train', DATE '2016-08-02', DATE '2017-01-17', DATE '2017-03-02', DATE '2017-05-02'),
+  ('val',   DATE '2016-12-02', DATE '2017-05-17', DATE '2017-07-02', DATE '2017-09-02'),
+  ('test',  DATE '2017-05-01', DATE '2017-10-16', DATE '2017-12-01', DATE '2018-02-01')),
+v AS (SELECT session_id, full_visitor_id, visit_start_time,
+             CAST(make_timestamp(visit_start_time * 1000000) AS DATE) AS day,
+             coalesce(TRY_CAST(json_extract_string(totals, '$.transactionRevenue') AS DOUBLE), 0)
+               AS revenue
+      FROM visits),
+lab AS (SELECT w.split, v.full_visitor_id, ln(1 + sum(v.revenue)) AS label
+        FROM w JOIN v ON v.day BETWEEN w.l0 AND w.l1 GROUP BY w.split, v.full_visitor_id)
+SELECT w.split, v.session_id, v.full_visitor_id, v.visit_start_time, v.revenue,
+       coalesce(lab.label, 0) AS label, v.day
+FROM w JOIN v ON v.day BETWEEN w.x0 AND w.x1
+LEFT JOIN lab ON lab.split = w.split AND lab.full_visitor_id = v.full_visitor_id
+"""
+
+TRAINING_WINDOW_SPLIT_SQL = f"""
+SELECT split, session_id, full_visitor_id, visit_start_time, revenue, label
+FROM ({WINDOW_ROWS_SQL})
+"""
+
+VISITOR_WINDOW_LABEL_SQL = f"""
+SELECT DISTINCT split, full_visitor_id, label FROM ({WINDOW_ROWS_SQL})
+"""
+
+FIRST_LAST_VISIT_SQL = f"""
+SELECT full_visitor_id, make_timestamp(min(visit_start_time) * 1000000) AS first_visit,
+       make_timestamp(max(visit_start_time) * 1000000) AS last_visit, count(*) AS visits
+FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train' GROUP BY full_visitor_id
+"""
+
+DAYS_TO_ANCHOR_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+a AS (SELECT *, (SELECT CAST(max(day) + INTERVAL 15 DAY + INTERVAL 1 MONTH AS DATE) FROM r)
+             AS anchor FROM r)
+SELECT session_id, full_visitor_id, anchor, CAST(anchor - day AS INTEGER) AS days_since_pred
+FROM a
+"""
