@@ -128,12 +128,17 @@ WITH w(split, x0, x1, l0, l1) AS (VALUES
 v AS (SELECT session_id, full_visitor_id, visit_start_time,
              CAST(make_timestamp(visit_start_time * 1000000) AS DATE) AS day,
              coalesce(TRY_CAST(json_extract_string(totals, '$.transactionRevenue') AS DOUBLE), 0)
-               AS revenue
+               AS revenue,
+             TRY_CAST(json_extract_string(totals, '$.hits') AS DOUBLE) AS hits,
+             TRY_CAST(json_extract_string(totals, '$.pageviews') AS DOUBLE) AS pageviews_raw,
+             TRY_CAST(json_extract_string(totals, '$.timeOnSite') AS DOUBLE) AS time_on_site,
+             loaded_at
       FROM visits),
 lab AS (SELECT w.split, v.full_visitor_id, ln(1 + sum(v.revenue)) AS label
         FROM w JOIN v ON v.day BETWEEN w.l0 AND w.l1 GROUP BY w.split, v.full_visitor_id)
 SELECT w.split, v.session_id, v.full_visitor_id, v.visit_start_time, v.revenue,
-       coalesce(lab.label, 0) AS label, v.day
+       coalesce(lab.label, 0) AS label, v.day, v.hits, v.pageviews_raw, v.time_on_site,
+       v.loaded_at
 FROM w JOIN v ON v.day BETWEEN w.x0 AND w.x1
 LEFT JOIN lab ON lab.split = w.split AND lab.full_visitor_id = v.full_visitor_id
 """
@@ -160,3 +165,33 @@ a AS (SELECT *, (SELECT CAST(max(day) + INTERVAL 15 DAY + INTERVAL 1 MONTH AS DA
 SELECT session_id, full_visitor_id, anchor, CAST(anchor - day AS INTEGER) AS days_since_pred
 FROM a
 """
+
+
+# Ratio with the project's rule for a zero or missing denominator.
+_RATIO_SQL = """CASE WHEN {a} IS NULL OR {b} IS NULL THEN NULL
+     WHEN {b} = 0 THEN CASE WHEN {a} > 0 THEN CAST('Infinity' AS DOUBLE)
+                            WHEN {a} < 0 THEN CAST('-Infinity' AS DOUBLE) END
+     ELSE {a} / {b} END"""
+
+SESSION_GAPS_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+f AS (SELECT *, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews FROM r),
+s AS (SELECT *, row_number() OVER w AS rn, lag(visit_start_time) OVER w AS pt,
+             lag(hits) OVER w AS ph, lag(pageviews) OVER w AS pp
+      FROM f
+      WINDOW w AS (PARTITION BY full_visitor_id ORDER BY visit_start_time, session_id, loaded_at))
+SELECT session_id, full_visitor_id, visit_start_time, CAST(rn AS INTEGER) AS rn,
+       CASE WHEN rn = 1 THEN 0.0 ELSE (visit_start_time - pt) / 86400.0 END AS days_since_last,
+       CASE WHEN rn = 1 THEN 0.0 ELSE {_RATIO_SQL.format(a="hits", b="ph")} END AS hits_prev_ratio,
+       CASE WHEN rn = 1 THEN 0.0 ELSE {_RATIO_SQL.format(a="pageviews", b="pp")} END
+         AS pageviews_prev_ratio
+FROM s
+"""
+
+PAGE_RATIOS_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+f AS (SELECT *, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews FROM r)
+SELECT session_id, {_RATIO_SQL.format(a="hits", b="pageviews")} AS hits_per_page,
+       {_RATIO_SQL.format(a="time_on_site", b="pageviews")} AS avg_time_per_page
+FROM f
+"""
