@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.session import new_work_path
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 _LIMIT_KEY = "visitflow.broadcast.maxRows"
 
@@ -24,6 +26,15 @@ def checked_broadcast(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if n <= broadcast_limit(small) else small
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise a derived table in the checkpoint folder (cuts lineage)."""
-    return df.checkpoint(eager=True)
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Materialise a derived table as parquet in the shared work folder and
+    read it back.
+
+    This cuts lineage like a checkpoint (a lost executor recomputes nothing
+    upstream), but runs the plan once, stores columns compressed, and lets
+    later reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -292,10 +292,13 @@ def category_encodings(first: DataFrame, columns: Sequence[str], vocab: DataFram
     NULL values never match here (plain equality), so a NULL vocabulary entry
     keeps NULL mean and frequency.
     """
-    visitors = first.count()
-    stats = (unpivot_values(first, columns, ids=["label"])
-             .groupBy("column_name", "value")
-             .agg(F.avg("label").alias("mean"), F.count("label").alias("_k"))
-             .select("column_name", "value", "mean",
-                     (F.col("_k") / F.lit(float(max(visitors, 1)))).alias("freq")))
+    counts = (unpivot_values(first, columns, ids=["label"])
+              .groupBy("column_name", "value")
+              .agg(F.avg("label").alias("mean"), F.count("label").alias("_k"),
+                   F.count(F.lit(1)).alias("_all")))
+    # Every visitor has one row per column (NULL values included), so the
+    # per-column sum of _all is the number of visitors; one row per column.
+    visitors = counts.groupBy("column_name").agg(F.sum("_all").alias("_visitors"))
+    stats = counts.join(F.broadcast(visitors), "column_name").select(
+        "column_name", "value", "mean", (F.col("_k") / F.col("_visitors")).alias("freq"))
     return vocab.join(stats, ["column_name", "value"], "left")
