@@ -16,42 +16,51 @@ from visitflow.streaming import upsert as U
 from visitflow.streaming import visit_stream as VS
 
 
+# Files of one landing folder may be read in any order, so a stream over a
+# replayed landing must tolerate rows up to one folder's span out of order.
+ARRIVAL_SLACK = "32 days"
+
+
 def land_by_arrival(df: DataFrame, landing_dir: str) -> list[str]:
-    """Write rows as one folder per load month, oldest first; returns the
-    folders in arrival order."""
+    """Replay rows as deliveries: one folder per load month, written oldest
+    first (a file stream reads older folders first), each folder range
+    partitioned on ``loaded_at`` over many tasks.  Only the list of months
+    reaches the driver.  Returns the folders in arrival order."""
     month = F.date_format(F.col("loaded_at"), "yyyyMM")
     months = [r[0] for r in df.select(month.alias("m")).distinct().orderBy("m").collect()]
-    staged = df.withColumn("_m", month)
     folders = []
     for m in months:
         path = f"{landing_dir.rstrip('/')}/m{m}"
-        (staged.where(F.col("_m") == m).drop("_m").sortWithinPartitions("loaded_at")
-         .coalesce(1).write.mode("overwrite").parquet(path))
+        (df.where(month == m).repartitionByRange("loaded_at").sortWithinPartitions("loaded_at")
+         .write.mode("overwrite").parquet(path))
         folders.append(path)
     return folders
 
 
 def _arrivals(spark, data_dir):
-    """A landing folder of arrival-ordered files (one per month of loads)."""
+    """A landing folder of the history export replayed in arrival order."""
     df = read_export(spark, data_dir, HISTORY)
     root = new_work_path(spark, "landing")
-    flat = f"{root}/files"
-    (df.repartitionByRange("loaded_at").sortWithinPartitions("loaded_at")
-     .write.mode("overwrite").parquet(flat))
-    return root, flat
+    land_by_arrival(df, f"{root}/files")
+    return root, f"{root}/files/m*"
 
 
 def incremental_visit_load(spark: SparkSession, data_dir: str, files_per_batch: int = 2) -> DataFrame:
+    """Replay the history export as deliveries and load it continuously into a
+    de-duplicated session store; returns the store."""
     root, landing = _arrivals(spark, data_dir)
     store, ckpt = f"{root}/store", f"{root}/checkpoint"
-    VS.run_incremental_load(spark, landing, store, ckpt, files_per_batch)
+    VS.run_incremental_load(spark, landing, store, ckpt, files_per_batch, dedup_delay=ARRIVAL_SLACK)
     return VS.read_store(spark, store)
 
 
 def channel_revenue_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 2) -> DataFrame:
+    """Replay the history export and maintain hourly channel revenue from the
+    stream; returns the current value of every (hour, channel)."""
     root, landing = _arrivals(spark, data_dir)
     out, ckpt = f"{root}/channel_revenue", f"{root}/checkpoint_channel"
-    VS.run_channel_revenue(spark, landing, out, ckpt, files_per_batch)
+    VS.run_channel_revenue(spark, landing, out, ckpt, files_per_batch,
+                           arrival_slack=ARRIVAL_SLACK)
     return VS.read_channel_revenue(spark, out)
 
 

@@ -47,9 +47,14 @@ def _batch_writer(store_dir: str):
 
 def run_incremental_load(spark: SparkSession, landing_dir: str, store_dir: str,
                          checkpoint_dir: str, files_per_batch: int | None = None,
-                         available_now: bool = True):
-    """Append the distinct rows of newly landed files to the session store."""
-    stream = distinct_deliveries(read_deliveries(spark, landing_dir, files_per_batch))
+                         available_now: bool = True, dedup_delay: str = "1 day"):
+    """Append the distinct rows of newly landed files to the session store.
+
+    ``dedup_delay`` is how far out of ``loaded_at`` order deliveries may
+    arrive; exact copies share ``loaded_at``, so it bounds the state kept.
+    """
+    stream = distinct_deliveries(read_deliveries(spark, landing_dir, files_per_batch),
+                                 dedup_delay)
     writer = (stream.writeStream.foreachBatch(_batch_writer(store_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -84,10 +89,17 @@ def hourly_channel_revenue(stream: DataFrame, lateness: str = "60 days") -> Data
 
 
 def run_channel_revenue(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        files_per_batch: int | None = None, lateness: str = "60 days"):
+                        files_per_batch: int | None = None, lateness_days: int = 60,
+                        arrival_slack: str | None = None):
     """Emit updated (hour, channel) rows per batch; the latest batch's row of a
-    key is its current value (see ``read_channel_revenue``)."""
-    agg = hourly_channel_revenue(read_deliveries(spark, landing_dir, files_per_batch), lateness)
+    key is its current value (see ``read_channel_revenue``).
+
+    Rows are accepted up to ``lateness_days`` behind the newest event time,
+    widened by ``arrival_slack`` when deliveries may be read out of order.
+    """
+    days = lateness_days + (int(arrival_slack.split()[0]) if arrival_slack else 0)
+    agg = hourly_channel_revenue(read_deliveries(spark, landing_dir, files_per_batch),
+                                 f"{days} days")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
