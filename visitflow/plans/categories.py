@@ -207,3 +207,76 @@ def interaction_stats(spark: SparkSession, data_dir: str, key: str = "browser",
     return out.select(VISITOR, "mean_pageviews", "max_days_gap", "mean_hits_per_page",
                       "mean_pageviews_prev_ratio", "mean_total_hits", "max_hits_prev_ratio",
                       "mean_total_visits", "mean_max_visit_number", "mean_revenue")
+
+
+# Reference SQL (DuckDB) for the text cleaning jobs, written from the
+# cleaning rule: trim Unicode blanks, lower case, a line holding a
+# missing-like phrase becomes not_available, parentheses removed, NULL is
+# not_available.
+_CLEAN_SQL = """CASE WHEN {x} IS NULL THEN 'not_available' ELSE replace(replace(
+  regexp_replace(lower(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')),
+                 '.*(not set|not available|not provided|none).*', 'not_available', 'g'),
+  '(', ''), ')', '') END"""
+
+# Output column -> (raw column, JSON path) of the session categories.
+_CATEGORY_SOURCES = {
+    "channel_grouping": ("channel_grouping", None),
+    "browser": ("device", "$.browser"),
+    "operating_system": ("device", "$.operatingSystem"),
+    "device_category": ("device", "$.deviceCategory"),
+    "continent": ("geo_network", "$.continent"),
+    "sub_continent": ("geo_network", "$.subContinent"),
+    "country": ("geo_network", "$.country"),
+    "region": ("geo_network", "$.region"),
+    "metro": ("geo_network", "$.metro"),
+    "city": ("geo_network", "$.city"),
+    "network_domain": ("geo_network", "$.networkDomain"),
+    "source": ("traffic_source", "$.source"),
+    "medium": ("traffic_source", "$.medium"),
+    "campaign": ("traffic_source", "$.campaign"),
+    "keyword": ("traffic_source", "$.keyword"),
+    "referral_path": ("traffic_source", "$.referralPath"),
+    "ad_content": ("traffic_source", "$.adContent"),
+    "ad_slot": ("traffic_source", "$.adwordsClickInfo.slot"),
+    "ad_network_type": ("traffic_source", "$.adwordsClickInfo.adNetworkType"),
+}
+
+
+def _raw_sql(name: str) -> str:
+    col, path = _CATEGORY_SOURCES[name]
+    return col if path is None else f"json_extract_string({col}, '{path}')"
+
+
+def _clean_sql(name: str) -> str:
+    return _CLEAN_SQL.format(x=_raw_sql(name))
+
+
+TEXT_CLEAN_SQL = "SELECT session_id, " + ", ".join(
+    f"{_clean_sql(n)} AS {n}" for n in _CATEGORY_SOURCES) + " FROM visits"
+
+OS_NAME_MAP_SQL = f"""
+SELECT session_id, replace(replace({_clean_sql("operating_system")},
+  'nintendo wiiu', 'nintendo wii'), 'nintendo 3ds', 'nintendo wii') AS operating_system
+FROM visits
+"""
+
+SOURCE_RULE_SQL = f"""
+SELECT session_id, CASE WHEN starts_with(c, 'google.') THEN 'google_com' ELSE c END AS source
+FROM (SELECT session_id, {_clean_sql("source")} AS c FROM visits)
+"""
+
+AD_SLOT_NORMALISE_SQL = f"""
+SELECT session_id, CASE WHEN c = 'google display network' THEN 'not_available' ELSE c END
+  AS ad_slot
+FROM (SELECT session_id, {_clean_sql("ad_slot")} AS c FROM visits)
+"""
+
+KEYWORD_RULES_SQL = f"""
+SELECT session_id,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(c,
+    '.*google.*merch.*', 'google merchandise', 'g'),
+    '.*google.*store.*|.*google.*shop.*|.google.*shop.*', 'google store', 'g'),
+    '.*youtube.*|.you.*tube.*', 'youtube', 'g'),
+    '.*shirt.*', 'shirt', 'g') AS keyword
+FROM (SELECT session_id, {_clean_sql("keyword")} AS c FROM visits)
+"""
