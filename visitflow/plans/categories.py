@@ -280,3 +280,31 @@ SELECT session_id,
     '.*shirt.*', 'shirt', 'g') AS keyword
 FROM (SELECT session_id, {_clean_sql("keyword")} AS c FROM visits)
 """
+
+
+def _rules_sql(x: str, rules: list[tuple[str, str]]) -> str:
+    for pattern, family in rules:
+        x = f"regexp_replace({x}, '{pattern}', '{family}', 'g')"
+    return x
+
+
+# Ad-content families in rule order; a digit is any Unicode digit.
+AD_CONTENT_RULES_SQL = f"""
+SELECT session_id, {_rules_sql("c", [
+    (r".*\p{Nd}*/\p{Nd}*/\p{Nd}*", "daily ad display"),
+    (r".*keyword.*", "keyword search"),
+    (r".*full auto.*ad.*", "full auto ad"),
+    (r".*google.*store.*|.*google.*merchandise.*|.*google.*paraphernalia.*",
+     "google merchandise store")])} AS ad_content
+FROM (SELECT session_id, {_clean_sql("ad_content")} AS c FROM visits)
+"""
+
+# Referral-path families in rule order ('yt_abount' is the intended spelling).
+REFERRAL_PATH_RULES_SQL = f"""
+SELECT session_id, {_rules_sql("c", [
+    (".*yt/about.*", "yt_abount"), (".*analytics.*web.*", "analytics_web"),
+    (".permissions.*using.*logo.*", "permission_logo"), (".*googletopia.*", "googletopia"),
+    (".*visit.*google.*", "visit_google"), (".*google.*merch.*", "google_merchandise_store"),
+    (".*forum.*", "forum"), (".*comment.*", "comment"), (".*intl.*", "intl")])} AS referral_path
+FROM (SELECT session_id, {_clean_sql("referral_path")} AS c FROM visits)
+"""
