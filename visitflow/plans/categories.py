@@ -308,3 +308,74 @@ SELECT session_id, {_rules_sql("c", [
     (".*forum.*", "forum"), (".*comment.*", "comment"), (".*intl.*", "intl")])} AS referral_path
 FROM (SELECT session_id, {_clean_sql("referral_path")} AS c FROM visits)
 """
+
+
+_KEYWORD_RULES = [
+    (".*google.*merch.*", "google merchandise"),
+    (".*google.*store.*|.*google.*shop.*|.google.*shop.*", "google store"),
+    (".*youtube.*|.you.*tube.*", "youtube"), (".*shirt.*", "shirt")]
+_AD_CONTENT_RULES = [
+    (r".*\p{Nd}*/\p{Nd}*/\p{Nd}*", "daily ad display"), (".*keyword.*", "keyword search"),
+    (".*full auto.*ad.*", "full auto ad"),
+    (".*google.*store.*|.*google.*merchandise.*|.*google.*paraphernalia.*",
+     "google merchandise store")]
+_REFERRAL_RULES = [
+    (".*yt/about.*", "yt_abount"), (".*analytics.*web.*", "analytics_web"),
+    (".permissions.*using.*logo.*", "permission_logo"), (".*googletopia.*", "googletopia"),
+    (".*visit.*google.*", "visit_google"), (".*google.*merch.*", "google_merchandise_store"),
+    (".*forum.*", "forum"), (".*comment.*", "comment"), (".*intl.*", "intl")]
+
+
+def _normalised_sql(name: str) -> str:
+    c = _clean_sql(name)
+    if name == "operating_system":
+        return (f"replace(replace({c}, 'nintendo wiiu', 'nintendo wii'), "
+                "'nintendo 3ds', 'nintendo wii')")
+    if name == "ad_content":
+        return _rules_sql(c, _AD_CONTENT_RULES)
+    if name == "keyword":
+        return _rules_sql(c, _KEYWORD_RULES)
+    if name == "referral_path":
+        return _rules_sql(c, _REFERRAL_RULES)
+    if name == "source":
+        return f"regexp_replace({c}, '^google\\..*$', 'google_com', 's')"
+    if name == "ad_slot":
+        return f"regexp_replace({c}, '^google display network$', 'not_available')"
+    return c
+
+
+SESSION_CATEGORY_NORMALISE_SQL = "SELECT session_id, " + ", ".join(
+    f"{_normalised_sql(n)} AS {n}" for n in _CATEGORY_SOURCES) + """,
+  CAST(isodow(make_timestamp(visit_start_time * 1000000)) - 1 AS VARCHAR) AS visit_day_of_week
+FROM visits"""
+
+# Learned session vocabularies: column, K (NULL keeps all), 'others' bucket.
+_VOCAB_SPEC_SQL = ", ".join(f"('{c}', {k}, {o})" for c, k, o in [
+    ("channel_grouping", 7, "true"), ("browser", 12, "true"), ("device_category", "NULL", "false"),
+    ("operating_system", 8, "true"), ("city", 200, "true"), ("continent", "NULL", "false"),
+    ("country", 100, "true"), ("metro", 30, "true"), ("network_domain", 200, "true"),
+    ("region", 100, "true"), ("sub_continent", "NULL", "false"), ("ad_content", 5, "true"),
+    ("keyword", 15, "true"), ("medium", "NULL", "false"), ("referral_path", 15, "true"),
+    ("source", 15, "true")])
+
+VOCAB_TOPK_SQL = f"""
+WITH spec(column_name, k, others) AS (VALUES {_VOCAB_SPEC_SQL}),
+t AS (SELECT * FROM ({SESSION_CATEGORY_NORMALISE_SQL.replace("FROM visits", "FROM visits WHERE CAST(make_timestamp(visit_start_time * 1000000) AS DATE) BETWEEN DATE '2016-08-02' AND DATE '2017-01-17'")})),
+long AS (SELECT column_name, value FROM (UNPIVOT t ON COLUMNS(* EXCLUDE (session_id))
+         INTO NAME column_name VALUE value)),
+counts AS (SELECT column_name, value, count(*) AS rows FROM long
+           WHERE column_name IN (SELECT column_name FROM spec) GROUP BY column_name, value),
+ranked AS (SELECT c.column_name, c.value, c.rows, s.k, s.others,
+                  row_number() OVER (PARTITION BY c.column_name ORDER BY c.rows DESC, c.value) AS code
+           FROM counts c JOIN spec s USING (column_name)),
+kept AS (SELECT * FROM ranked WHERE k IS NULL OR code <= k),
+extra AS (SELECT s.column_name, 'others' AS value, CAST(NULL AS BIGINT) AS rows,
+                 (SELECT count(*) FROM kept WHERE kept.column_name = s.column_name) + 1 AS code
+          FROM spec s
+          WHERE s.others AND NOT EXISTS (SELECT 1 FROM kept
+                                         WHERE kept.column_name = s.column_name
+                                           AND kept.value = 'others'))
+SELECT column_name, value, rows, CAST(code AS INTEGER) AS code FROM kept
+UNION ALL
+SELECT column_name, value, rows, CAST(code AS INTEGER) AS code FROM extra
+"""
