@@ -358,9 +358,14 @@ _VOCAB_SPEC_SQL = ", ".join(f"('{c}', {k}, {o})" for c, k, o in [
     ("keyword", 15, "true"), ("medium", "NULL", "false"), ("referral_path", 15, "true"),
     ("source", 15, "true")])
 
+# Normalised categories of the training window's rows (UTC start date).
+_TRAIN_NORMALISED_SQL = SESSION_CATEGORY_NORMALISE_SQL + """
+WHERE CAST(make_timestamp(visit_start_time * 1000000) AS DATE)
+      BETWEEN DATE '2016-08-02' AND DATE '2017-01-17'"""
+
 VOCAB_TOPK_SQL = f"""
 WITH spec(column_name, k, others) AS (VALUES {_VOCAB_SPEC_SQL}),
-t AS (SELECT * FROM ({SESSION_CATEGORY_NORMALISE_SQL.replace("FROM visits", "FROM visits WHERE CAST(make_timestamp(visit_start_time * 1000000) AS DATE) BETWEEN DATE '2016-08-02' AND DATE '2017-01-17'")})),
+t AS ({_TRAIN_NORMALISED_SQL}),
 long AS (SELECT column_name, value FROM (UNPIVOT t ON COLUMNS(* EXCLUDE (session_id))
          INTO NAME column_name VALUE value)),
 counts AS (SELECT column_name, value, count(*) AS rows FROM long
@@ -379,3 +384,23 @@ SELECT column_name, value, rows, CAST(code AS INTEGER) AS code FROM kept
 UNION ALL
 SELECT column_name, value, rows, CAST(code AS INTEGER) AS code FROM extra
 """
+
+# Hand-fixed vocabularies: code = position in each list.
+_FIXED_VOCAB_SQL = ", ".join(
+    f"('{c}', '{v}', {i})" for c, values in [
+        ("ad_network_type", ["not_available", "google search", "others"]),
+        ("ad_slot", ["not_available", "top", "rhs"]),
+        ("campaign", ["not_available", "data share promo", "aw - dynamic search ads whole site",
+                      "aw - accessories", "aw - apparel", "others"]),
+        ("visit_day_of_week", ["0", "1", "2", "3", "4", "5", "6"])]
+    for i, v in enumerate(values, start=1))
+
+FIXED_VOCABULARY_SQL = f"""
+WITH fixed(column_name, value, code) AS (VALUES {_FIXED_VOCAB_SQL}),
+t AS ({_TRAIN_NORMALISED_SQL}),
+long AS (SELECT column_name, value FROM (UNPIVOT t ON ad_network_type, ad_slot, campaign,
+         visit_day_of_week INTO NAME column_name VALUE value)),
+counts AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column_name, value)
+SELECT f.column_name, f.value, coalesce(c.rows, 0) AS rows, CAST(f.code AS INTEGER) AS code
+FROM fixed f LEFT JOIN counts c ON c.column_name = f.column_name AND c.value = f.value
+"""
