@@ -15,6 +15,7 @@ from visitflow.operators.lookup import freeze
 from visitflow.operators.ordered import first_by
 from visitflow.operators.sessions import ORDER, session_rows, visitor_session_numeric
 from visitflow.plans.common import labelled_window_rows, numeric_export, typed_export
+from visitflow.plans.sessions import VISITOR_WINDOW_LABEL_SQL
 from visitflow.sources.exports import read_table
 
 VISITOR = "full_visitor_id"
@@ -404,3 +405,51 @@ counts AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column
 SELECT f.column_name, f.value, coalesce(c.rows, 0) AS rows, CAST(f.code AS INTEGER) AS code
 FROM fixed f LEFT JOIN counts c ON c.column_name = f.column_name AND c.value = f.value
 """
+
+_ENCODED_COLUMNS = [
+    "channel_grouping", "browser", "device_category", "operating_system", "city", "continent",
+    "country", "metro", "network_domain", "region", "sub_continent", "ad_content", "keyword",
+    "medium", "referral_path", "source",
+    "ad_network_type", "ad_slot", "campaign", "visit_day_of_week"]
+
+# Per train-window visitor and encoded column: the collapsed value of the
+# first visit (by start, session id, delivery time) and the visitor's label.
+_FIRST_VALUES_SQL = f"""
+WITH vocab AS (SELECT column_name, value FROM ({VOCAB_TOPK_SQL})
+               UNION ALL SELECT column_name, value FROM ({FIXED_VOCABULARY_SQL})),
+t AS ({_TRAIN_NORMALISED_SQL.replace("SELECT session_id, ",
+        "SELECT session_id, full_visitor_id, visit_start_time, loaded_at, ", 1)}),
+long AS (SELECT * FROM (UNPIVOT t ON {", ".join(_ENCODED_COLUMNS)}
+         INTO NAME column_name VALUE value)),
+collapsed AS (
+  SELECT l.full_visitor_id, l.visit_start_time, l.session_id, l.loaded_at, l.column_name,
+         CASE WHEN v.value IS NULL THEN 'others' ELSE l.value END AS value
+  FROM long l LEFT JOIN vocab v ON v.column_name = l.column_name AND v.value = l.value),
+first AS (SELECT full_visitor_id, column_name,
+                 first(value ORDER BY visit_start_time, session_id, loaded_at) AS value
+          FROM collapsed GROUP BY full_visitor_id, column_name),
+labels AS (SELECT full_visitor_id, label FROM ({VISITOR_WINDOW_LABEL_SQL}) WHERE split = 'train')
+SELECT f.full_visitor_id, f.column_name, f.value, l.label
+FROM first f JOIN labels l USING (full_visitor_id)
+"""
+
+TARGET_MEAN_ENCODING_SQL = f"""
+WITH vocab AS (SELECT column_name, value FROM ({VOCAB_TOPK_SQL})
+               UNION ALL SELECT column_name, value FROM ({FIXED_VOCABULARY_SQL})),
+f AS ({_FIRST_VALUES_SQL})
+SELECT v.column_name, v.value, avg(f.label) AS mean
+FROM vocab v LEFT JOIN f ON f.column_name = v.column_name AND f.value = v.value
+GROUP BY v.column_name, v.value
+"""
+
+FREQUENCY_ENCODING_SQL = f"""
+WITH vocab AS (SELECT column_name, value FROM ({VOCAB_TOPK_SQL})
+               UNION ALL SELECT column_name, value FROM ({FIXED_VOCABULARY_SQL})),
+f AS ({_FIRST_VALUES_SQL}),
+n AS (SELECT count(DISTINCT full_visitor_id) AS visitors FROM f)
+SELECT v.column_name, v.value,
+       CASE WHEN count(f.full_visitor_id) = 0 THEN NULL
+            ELSE count(f.full_visitor_id) / (SELECT visitors FROM n) END AS freq
+FROM vocab v LEFT JOIN f ON f.column_name = v.column_name AND f.value = v.value
+GROUP BY v.column_name, v.value
+"""
