@@ -453,3 +453,26 @@ SELECT v.column_name, v.value,
 FROM vocab v LEFT JOIN f ON f.column_name = v.column_name AND f.value = v.value
 GROUP BY v.column_name, v.value
 """
+
+_FIRST_CATEGORY_COLUMNS = ["channel_grouping", "browser", "country", "source", "device_category"]
+
+FIRST_CATEGORY_SQL = f"""
+SELECT full_visitor_id, {", ".join(
+    f"max(value) FILTER (WHERE column_name = '{c}') AS {c}" for c in _FIRST_CATEGORY_COLUMNS)}
+FROM ({_FIRST_VALUES_SQL}) GROUP BY full_visitor_id
+"""
+
+_COLLAPSE_COLUMNS = ["channel_grouping", "browser", "operating_system", "country", "city",
+                     "network_domain", "source", "keyword", "referral_path", "campaign",
+                     "ad_slot", "device_category"]
+
+CATEGORY_COLLAPSE_SQL = f"""
+WITH vocab AS (SELECT column_name, value, code FROM ({VOCAB_TOPK_SQL})
+               UNION ALL SELECT column_name, value, code FROM ({FIXED_VOCABULARY_SQL})),
+t AS ({_TRAIN_NORMALISED_SQL}),
+c AS (SELECT session_id, {", ".join(
+    f"CASE WHEN EXISTS (SELECT 1 FROM vocab v WHERE v.column_name = '{c}' AND v.value = t.{c})"
+    f" THEN t.{c} ELSE 'others' END AS {c}" for c in _COLLAPSE_COLUMNS)} FROM t)
+SELECT c.*, v.code
+FROM c LEFT JOIN vocab v ON v.column_name = 'channel_grouping' AND v.value = c.channel_grouping
+"""

@@ -195,3 +195,24 @@ SELECT per.export, per.rows, dist.distinct_rows, per.rows - dist.distinct_rows A
        per.sessions, coalesce(conf.conflicting_sessions, 0) AS conflicting_sessions
 FROM per JOIN dist USING (export) LEFT JOIN conf USING (export)
 """
+
+DAILY_CHANNEL_SUMMARY_SQL = """
+WITH rows AS (SELECT * FROM visits UNION SELECT * FROM scoring_visits),
+r AS (SELECT visit_date,
+             CASE WHEN channel_grouping IS NULL THEN 'not_available' ELSE replace(replace(
+               regexp_replace(lower(regexp_replace(channel_grouping,
+                 '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')),
+                 '.*(not set|not available|not provided|none).*', 'not_available', 'g'),
+               '(', ''), ')', '') END AS channel,
+             full_visitor_id,
+             TRY_CAST(json_extract_string(totals, '$.newVisits') AS DOUBLE) AS nv,
+             TRY_CAST(json_extract_string(totals, '$.bounces') AS DOUBLE) AS b,
+             coalesce(TRY_CAST(json_extract_string(totals, '$.transactionRevenue') AS DOUBLE), 0)
+               AS rev
+      FROM rows)
+SELECT visit_date, channel, count(*) AS visits, count(DISTINCT full_visitor_id) AS visitors,
+       count(*) FILTER (WHERE nv = 1) AS new_visits, count(*) FILTER (WHERE b = 1) AS bounces,
+       sum(rev) / 1000000.0 AS revenue,
+       (count(*) FILTER (WHERE b = 1)) / count(*) AS bounce_rate
+FROM r GROUP BY visit_date, channel
+"""
