@@ -132,13 +132,14 @@ v AS (SELECT session_id, full_visitor_id, visit_start_time,
              TRY_CAST(json_extract_string(totals, '$.hits') AS DOUBLE) AS hits,
              TRY_CAST(json_extract_string(totals, '$.pageviews') AS DOUBLE) AS pageviews_raw,
              TRY_CAST(json_extract_string(totals, '$.timeOnSite') AS DOUBLE) AS time_on_site,
-             loaded_at
+             coalesce(TRY_CAST(json_extract_string(totals, '$.bounces') AS DOUBLE), 0) AS bounces,
+             visit_number, loaded_at
       FROM visits),
 lab AS (SELECT w.split, v.full_visitor_id, ln(1 + sum(v.revenue)) AS label
         FROM w JOIN v ON v.day BETWEEN w.l0 AND w.l1 GROUP BY w.split, v.full_visitor_id)
 SELECT w.split, v.session_id, v.full_visitor_id, v.visit_start_time, v.revenue,
        coalesce(lab.label, 0) AS label, v.day, v.hits, v.pageviews_raw, v.time_on_site,
-       v.loaded_at
+       v.bounces, v.visit_number, v.loaded_at
 FROM w JOIN v ON v.day BETWEEN w.x0 AND w.x1
 LEFT JOIN lab ON lab.split = w.split AND lab.full_visitor_id = v.full_visitor_id
 """
@@ -195,3 +196,25 @@ SELECT session_id, {_RATIO_SQL.format(a="hits", b="pageviews")} AS hits_per_page
        {_RATIO_SQL.format(a="time_on_site", b="pageviews")} AS avg_time_per_page
 FROM f
 """
+
+VISITOR_CORE_STATS_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+f AS (SELECT *, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews FROM r),
+s AS (SELECT *, row_number() OVER w AS rn, lag(visit_start_time) OVER w AS pt
+      FROM f
+      WINDOW w AS (PARTITION BY full_visitor_id ORDER BY visit_start_time, session_id, loaded_at)),
+g AS (SELECT *, CASE WHEN rn = 1 THEN 0.0 ELSE (visit_start_time - pt) / 86400.0 END AS days
+      FROM s)
+SELECT full_visitor_id, count(*) AS total_visits,
+       CAST(max(visit_number) AS DOUBLE) AS visit_number_max, avg(bounces) AS bounce_ratio,
+       max(hits) AS hits_max, avg(hits) AS hits_mean, avg(pageviews) AS pageviews_mean,
+       stddev_samp(pageviews) AS pageviews_std,
+       CASE WHEN count(time_on_site) > 1 THEN stddev_pop(time_on_site) END AS time_on_site_std,
+       max(revenue) AS revenue_max,
+       count(*) FILTER (WHERE revenue > 0) / count(*) AS has_rev_ratio,
+       max(days) AS days_since_last_max,
+       CASE WHEN count(*) > 1 THEN sum(days) / (count(*) - 1) END AS gap_mean,
+       CASE WHEN count(*) > 1 THEN stddev_pop(days) FILTER (WHERE rn > 1) END AS gap_std,
+       max(label) AS label
+FROM g GROUP BY full_visitor_id
+"""
