@@ -218,3 +218,30 @@ SELECT full_visitor_id, count(*) AS total_visits,
        max(label) AS label
 FROM g GROUP BY full_visitor_id
 """
+
+REVENUE_CONDITIONAL_STATS_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+f AS (SELECT *, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews,
+             CAST(CAST(max(day) OVER () + INTERVAL 15 DAY + INTERVAL 1 MONTH AS DATE) - day
+                  AS DOUBLE) AS dsp
+      FROM r),
+s AS (SELECT *, row_number() OVER w AS rn, lag(visit_start_time) OVER w AS pt
+      FROM f
+      WINDOW w AS (PARTITION BY full_visitor_id ORDER BY visit_start_time, session_id, loaded_at)),
+g AS (SELECT *, CASE WHEN rn = 1 THEN 0.0 ELSE (visit_start_time - pt) / 86400.0 END AS days
+      FROM s),
+a AS (SELECT full_visitor_id,
+             avg(hits) FILTER (WHERE revenue = 0) AS h0, avg(hits) FILTER (WHERE revenue > 0) AS h1,
+             avg(pageviews) FILTER (WHERE revenue = 0) AS p0,
+             avg(pageviews) FILTER (WHERE revenue > 0) AS p1,
+             last(dsp ORDER BY visit_start_time, session_id, loaded_at)
+               FILTER (WHERE revenue > 0) AS last_rev_days_diff,
+             first(dsp ORDER BY visit_start_time, session_id, loaded_at)
+               FILTER (WHERE revenue > 0) AS first_rev_days_diff,
+             avg(days) FILTER (WHERE revenue > 0) AS avg_days_between_revs
+      FROM g GROUP BY full_visitor_id)
+SELECT full_visitor_id, {_RATIO_SQL.format(a="h0", b="h1")} AS hits_rev_ratio,
+       {_RATIO_SQL.format(a="p0", b="p1")} AS pageview_rev_ratio,
+       last_rev_days_diff, first_rev_days_diff, avg_days_between_revs
+FROM a
+"""
