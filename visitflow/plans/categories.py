@@ -15,7 +15,7 @@ from visitflow.operators.lookup import freeze
 from visitflow.operators.ordered import first_by
 from visitflow.operators.sessions import ORDER, session_rows, visitor_session_numeric
 from visitflow.plans.common import labelled_window_rows, numeric_export, typed_export
-from visitflow.plans.sessions import VISITOR_WINDOW_LABEL_SQL
+from visitflow.plans.sessions import _RATIO_SQL, VISITOR_WINDOW_LABEL_SQL, WINDOW_ROWS_SQL
 from visitflow.sources.exports import read_table
 
 VISITOR = "full_visitor_id"
@@ -476,3 +476,47 @@ c AS (SELECT session_id, {", ".join(
 SELECT c.*, v.code
 FROM c LEFT JOIN vocab v ON v.column_name = 'channel_grouping' AND v.value = c.channel_grouping
 """
+
+
+def _nan_null(x: str) -> str:
+    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
+
+
+# Group statistics of visitors sharing the normalised browser of their first
+# visit, from per-visitor session aggregates of the training window.
+INTERACTION_STATS_SQL = f"""
+WITH r AS (SELECT * FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'),
+f AS (SELECT *, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews,
+             {_normalised_sql("browser").replace("device", "r.device")} AS g FROM r),
+s AS (SELECT *, row_number() OVER w AS rn, lag(visit_start_time) OVER w AS pt,
+             lag(hits) OVER w AS ph, lag(pageviews) OVER w AS pp
+      FROM f
+      WINDOW w AS (PARTITION BY full_visitor_id ORDER BY visit_start_time, session_id, loaded_at)),
+x AS (SELECT *, CASE WHEN rn = 1 THEN 0.0 ELSE (visit_start_time - pt) / 86400.0 END AS days,
+             CASE WHEN rn = 1 THEN 0.0 ELSE {_RATIO_SQL.format(a="hits", b="ph")} END AS hpr,
+             CASE WHEN rn = 1 THEN 0.0 ELSE {_RATIO_SQL.format(a="pageviews", b="pp")} END AS ppr,
+             {_RATIO_SQL.format(a="hits", b="pageviews")} AS hpp
+      FROM s),
+v AS (SELECT full_visitor_id,
+             first(g ORDER BY visit_start_time, session_id, loaded_at) AS g,
+             avg(pageviews) AS pageviews_mean, max(days) AS days_since_last_max,
+             {_nan_null("avg(hpp)")} AS hits_per_page_mean, max(ppr) AS pageviews_prev_ratio_max,
+             avg(hits) AS hits_mean, max(hpr) AS hits_prev_ratio_max, count(*) AS total_visits,
+             CAST(max(visit_number) AS DOUBLE) AS visit_number_max, max(revenue) AS revenue_max
+      FROM x GROUP BY full_visitor_id),
+grp AS (SELECT g,
+               {_nan_null("avg(pageviews_mean)")} AS mean_pageviews,
+               {_nan_null("max(days_since_last_max)")} AS max_days_gap,
+               {_nan_null("avg(hits_per_page_mean)")} AS mean_hits_per_page,
+               {_nan_null("avg(pageviews_prev_ratio_max)")} AS mean_pageviews_prev_ratio,
+               {_nan_null("avg(hits_mean)")} AS mean_total_hits,
+               {_nan_null("avg(hits_prev_ratio_max)")} AS max_hits_prev_ratio,
+               {_nan_null("avg(total_visits)")} AS mean_total_visits,
+               {_nan_null("avg(visit_number_max)")} AS mean_max_visit_number,
+               {_nan_null("avg(revenue_max)")} AS mean_revenue
+        FROM v GROUP BY g)
+SELECT v.full_visitor_id, mean_pageviews, max_days_gap, mean_hits_per_page,
+       mean_pageviews_prev_ratio, mean_total_hits, max_hits_prev_ratio, mean_total_visits,
+       mean_max_visit_number, mean_revenue
+FROM v LEFT JOIN grp USING (g)
+"""

@@ -133,13 +133,13 @@ v AS (SELECT session_id, full_visitor_id, visit_start_time,
              TRY_CAST(json_extract_string(totals, '$.pageviews') AS DOUBLE) AS pageviews_raw,
              TRY_CAST(json_extract_string(totals, '$.timeOnSite') AS DOUBLE) AS time_on_site,
              coalesce(TRY_CAST(json_extract_string(totals, '$.bounces') AS DOUBLE), 0) AS bounces,
-             visit_number, loaded_at
+             visit_number, loaded_at, device
       FROM visits),
 lab AS (SELECT w.split, v.full_visitor_id, ln(1 + sum(v.revenue)) AS label
         FROM w JOIN v ON v.day BETWEEN w.l0 AND w.l1 GROUP BY w.split, v.full_visitor_id)
 SELECT w.split, v.session_id, v.full_visitor_id, v.visit_start_time, v.revenue,
        coalesce(lab.label, 0) AS label, v.day, v.hits, v.pageviews_raw, v.time_on_site,
-       v.bounces, v.visit_number, v.loaded_at
+       v.bounces, v.visit_number, v.loaded_at, v.device
 FROM w JOIN v ON v.day BETWEEN w.x0 AND w.x1
 LEFT JOIN lab ON lab.split = w.split AND lab.full_visitor_id = v.full_visitor_id
 """
