@@ -520,3 +520,21 @@ SELECT v.full_visitor_id, mean_pageviews, max_days_gap, mean_hits_per_page,
        mean_max_visit_number, mean_revenue
 FROM v LEFT JOIN grp USING (g)
 """
+
+# Session columns of the override table under their flattened export names.
+_OVERRIDE_NAMES_SQL = ", ".join(f"('{a}', '{b}')" for a, b in [
+    ("channelGrouping", "channel_grouping"), ("device_browser", "browser"),
+    ("device_deviceCategory", "device_category"), ("geoNetwork_country", "country"),
+    ("trafficSource_source", "source")])
+
+ENCODING_OVERRIDE_SQL = f"""
+WITH vocab AS (SELECT column_name, value, code FROM ({VOCAB_TOPK_SQL})
+               UNION ALL SELECT column_name, value, code FROM ({FIXED_VOCABULARY_SQL})),
+names(ref, column_name) AS (VALUES {_OVERRIDE_NAMES_SQL}),
+o AS (SELECT n.column_name, v.value, v.code AS override
+      FROM value_overrides v JOIN names n ON n.ref = v.column_name
+      WHERE v.scope = 'sessions')
+SELECT vocab.column_name, vocab.value, CAST(coalesce(o.override, vocab.code) AS INTEGER) AS code,
+       o.override IS NOT NULL AS overridden
+FROM vocab LEFT JOIN o ON o.column_name = vocab.column_name AND o.value = vocab.value
+"""
