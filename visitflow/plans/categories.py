@@ -538,3 +538,29 @@ SELECT vocab.column_name, vocab.value, CAST(coalesce(o.override, vocab.code) AS
        o.override IS NOT NULL AS overridden
 FROM vocab LEFT JOIN o ON o.column_name = vocab.column_name AND o.value = vocab.value
 """
+
+_ORDER_SQL = "visit_start_time, session_id, loaded_at"
+
+ENCODE_AND_PIVOT_SQL = f"""
+WITH enc AS (
+  SELECT o.value, o.code, m.mean, f.freq
+  FROM ({ENCODING_OVERRIDE_SQL}) o
+  JOIN ({TARGET_MEAN_ENCODING_SQL}) m ON m.column_name = o.column_name AND m.value = o.value
+  JOIN ({FREQUENCY_ENCODING_SQL}) f ON f.column_name = o.column_name AND f.value = o.value
+  WHERE o.column_name = 'channel_grouping'),
+t AS ({_TRAIN_NORMALISED_SQL.replace("SELECT session_id, ",
+        "SELECT session_id, full_visitor_id, visit_start_time, loaded_at, ", 1)}),
+c AS (SELECT full_visitor_id, visit_start_time, session_id, loaded_at,
+             CASE WHEN channel_grouping IN (SELECT value FROM enc) THEN channel_grouping
+                  ELSE 'others' END AS value
+      FROM t),
+s AS (SELECT *, least(row_number() OVER (PARTITION BY full_visitor_id ORDER BY {_ORDER_SQL}), 3)
+                  AS b
+      FROM c),
+e AS (SELECT s.*, CAST(enc.code AS DOUBLE) AS code, enc.mean, enc.freq
+      FROM s LEFT JOIN enc ON enc.value = s.value)
+SELECT full_visitor_id, {", ".join(
+    f"first({x} ORDER BY {_ORDER_SQL}) FILTER (WHERE b = {b} AND {x} IS NOT NULL) AS {x}_{b}"
+    for b in (1, 2, 3) for x in ("code", "mean", "freq"))}
+FROM e GROUP BY full_visitor_id
+"""
