@@ -245,3 +245,8 @@ SELECT full_visitor_id, {_RATIO_SQL.format(a="h0", b="h1")} AS hits_rev_ratio,
        last_rev_days_diff, first_rev_days_diff, avg_days_between_revs
 FROM a
 """
+
+PAGEVIEWS_MEAN_FILL_SQL = f"""
+SELECT session_id, full_visitor_id, coalesce(pageviews_raw, avg(pageviews_raw) OVER ()) AS pageviews
+FROM ({WINDOW_ROWS_SQL}) WHERE split = 'train'
+"""
