@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitflow.session import new_work_path
+from visitflow.session import new_work_path, remove_at_end
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 _LIMIT_KEY = "visitflow.broadcast.maxRows"
@@ -32,9 +32,11 @@ def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
 
     This cuts lineage like a checkpoint (a lost executor recomputes nothing
     upstream), but runs the plan once, stores columns compressed, and lets
-    later reads prune columns and push filters into the scan.
+    later reads prune columns and push filters into the scan.  The copy is
+    removed when the session ends.
     """
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    remove_at_end(spark, path)
     return spark.read.parquet(path)

@@ -7,7 +7,6 @@ builder still pins the zone to UTC so that displayed timestamps read as UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,8 +66,10 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the work root for one run of one job."""
-    root = work_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has written removed when its session ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
