@@ -35,11 +35,12 @@ from pyspark.sql.types import BinaryType
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 14_000_000
 """Documents are put in blocks of about this many characters."""
 CACHED_WORDS = 2_000_000
 """Pre-tokens that one task remembers before it starts its dictionary anew."""
 _SEPARATOR = b"\xff"  # never occurs in UTF-8
+_LEVEL = 9  # of compression
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -54,7 +55,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def _pack(numbers: np.ndarray) -> bytes:
     planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.tobytes(), _LEVEL)
 
 
 def _unpack(data: bytes) -> np.ndarray:
@@ -109,7 +110,7 @@ def _explode(pattern: str, buckets: int, schema: pa.Schema):
                 yield pa.RecordBatch.from_pylist([{
                     "block": block, "bucket": int(bucket[by_bucket[a]]),
                     "words": zstandard.compress(
-                        _SEPARATOR.join([words[i] for i in by_bucket[a:b]]), 1),
+                        _SEPARATOR.join([words[i] for i in by_bucket[a:b]]), _LEVEL),
                     "counts": _pack(counts[a:b]),
                     "positions": _pack(np.diff(own, prepend=np.uint32(0)))}], schema)
     return run
@@ -148,21 +149,21 @@ def _reassemble(schema: pa.Schema):
         word_at, first, length, ids = np.empty(starts[-1], np.int32), [], [], []
         n_words = n_ids = 0
         for chunk in chunks:
-            counts, sizes = _unpack(chunk["counts"]), _unpack(chunk["id_counts"]).astype(np.int64)
+            counts, sizes = _unpack(chunk["counts"]), _unpack(chunk["id_counts"]).astype(np.int32)
             positions = np.cumsum(_unpack(chunk["positions"]), dtype=np.uint32)
             word_at[positions] = np.repeat(np.arange(n_words, n_words + len(counts), dtype=np.int32),
                                            counts)
             ids.append(_unpack(chunk["ids"]).astype(np.int32))
-            first.append(n_ids + np.cumsum(sizes) - sizes)
+            first.append(n_ids + np.cumsum(sizes, dtype=np.int32) - sizes)
             length.append(sizes)
             n_words, n_ids = n_words + len(counts), n_ids + len(ids[-1])
         if not chunks:
-            flat, ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+            flat, ends = np.empty(0, np.int32), np.zeros(1, np.int32)
         else:
             first, length = np.concatenate(first), np.concatenate(length)
-            ends = np.concatenate([[0], np.cumsum(length[word_at])])
+            ends = np.cumsum(np.append(np.int32(0), length[word_at]), dtype=np.int32)
             shift = np.repeat(first[word_at] - ends[:-1], length[word_at])
-            shift += np.arange(ends[-1])
+            shift += np.arange(ends[-1], dtype=np.int32)
             flat = np.concatenate(ids)[shift]
         lists = pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), pa.array(flat))
         return pa.Table.from_arrays([pa.array(documents["keys"], schema.field(0).type), lists],
