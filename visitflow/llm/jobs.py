@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import (bpe, decontaminate, html_text, language, licenses, line_dedup, personal_data,
-                           quality, simhash)
+                           quality, simhash, substring_dedup)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,6 +32,14 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_chunks(read(spark, data_dir, "documents"))
 
 
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier one has are removed."""
+    docs = read(spark, data_dir, "documents")
+    found = substring_dedup.remove_repeated_strings(docs)
+    return found.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"))

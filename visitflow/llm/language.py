@@ -109,23 +109,27 @@ def _word_scores(model: LanguageModel, word: str) -> np.ndarray | None:
 
 class _Predictor:
     def __init__(self, model: LanguageModel):
-        self.model, self.rows, self.scores = model, {}, []
+        self.model, self.rows = model, {}
+        self.scores = np.zeros((1024, len(model.languages)), np.float32)
+
+    def _row(self, word: str) -> int:
+        """The number of a word that has not come up yet."""
+        row = self.rows[word] = len(self.rows)
+        if row == len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        found = _word_scores(self.model, word)
+        self.scores[row] = 0 if found is None else found
+        return row
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self.rows) > CACHED_WORDS:
-            self.rows, self.scores = {}, []
-        total = np.zeros(len(self.model.languages))
-        rows, scores = self.rows, self.scores
-        for word, n in Counter(words).items():
-            row = rows.get(word)
-            if row is None:
-                found = _word_scores(self.model, word)
-                row = rows[word] = len(scores)
-                scores.append(total * 0 if found is None else found)
-            total += n * scores[row]
+            self.rows = {}
+        known = self.rows
+        rows = [known[w] if w in known else self._row(w) for w in words]
+        total = self.scores[rows].sum(axis=0, dtype=float)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
