@@ -63,15 +63,29 @@ def test_incremental_load_survives_stop_and_restart(spark, odd_dir):
     landing, store, ckpt = f"{root}/files", f"{root}/store", f"{root}/ckpt"
     # First run sees only the early deliveries, then stops.
     loads.land_by_arrival(early, landing)
-    VS.run_incremental_load(spark, f"{landing}/m*", store, ckpt, 2,
-                            dedup_delay=loads.ARRIVAL_SLACK)
+    VS.run_incremental_load(spark, f"{landing}/m*", store, ckpt, 2)
     first = VS.read_store(spark, store).count()
     # A restart with nothing new changes nothing.
-    VS.run_incremental_load(spark, f"{landing}/m*", store, ckpt, 2,
-                            dedup_delay=loads.ARRIVAL_SLACK)
+    VS.run_incremental_load(spark, f"{landing}/m*", store, ckpt, 2)
     assert VS.read_store(spark, store).count() == first
     # The later deliveries land in new folders; the next run picks up only them.
     loads.land_by_arrival(late, f"{landing}/late")
-    VS.run_incremental_load(spark, f"{landing}/{{m*,late/m*}}", store, ckpt, 3,
-                            dedup_delay=loads.ARRIVAL_SLACK)
+    VS.run_incremental_load(spark, f"{landing}/{{m*,late/m*}}", store, ckpt, 3)
     _same_multiset(VS.read_store(spark, store), v.distinct())
+
+
+def test_rows_that_land_late_are_stored(spark, odd_dir):
+    import tempfile
+
+    from visitflow.streaming import visit_stream as VS
+
+    root = tempfile.mkdtemp(prefix="late-")
+    v = read_table(spark, odd_dir, "visits").select(*EXPORT_COLUMNS)
+    mid = v.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.5)")).first()[0]
+    newer = F.unix_micros("loaded_at") >= mid
+    moved = v.limit(1).withColumn("loaded_at", F.timestamp_micros(F.unix_micros("loaded_at") + 1))
+    v = v.unionByName(moved)  # a row that differs by a microsecond only is another row
+    for part, name in ((v.where(newer), "a"), (v.where(~newer), "b"), (v, "c")):
+        part.write.parquet(f"{root}/files/{name}")
+        VS.run_incremental_load(spark, f"{root}/files/*", f"{root}/store", f"{root}/progress")
+    _same_multiset(VS.read_store(spark, f"{root}/store"), v.distinct())

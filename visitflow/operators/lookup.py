@@ -1,30 +1,11 @@
-"""Joins against small derived tables, broadcast only behind a size check."""
+"""Derived tables that several steps read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitflow.session import new_work_path, remove_at_end
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-_LIMIT_KEY = "visitflow.broadcast.maxRows"
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(_LIMIT_KEY, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def checked_broadcast(small: DataFrame) -> DataFrame:
-    """Mark ``small`` for broadcast when its row count is within the limit.
-
-    Above the limit the plain frame is returned and the planner shuffles
-    (adaptive execution may still broadcast it at run time).  ``small``
-    should be persisted or checkpointed, since the count runs it once.
-    """
-    n = small.count()
-    return F.broadcast(small) if n <= broadcast_limit(small) else small
-
 
 def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
     """Materialise a derived table as parquet in the shared work folder and

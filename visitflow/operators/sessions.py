@@ -18,11 +18,10 @@ from visitflow.operators.ordered import first_by, last_by, sequence
 
 VISITOR = "full_visitor_id"
 # Visits of a visitor are ordered by start, then session id, then delivery
-# time; the content hash only separates rows that tie on all three.
+# time; the hash of the small columns only separates rows that tie on all three.
 ORDER = ["visit_start_time", "session_id", "loaded_at", "row_tiebreak"]
 
-_RAW_CONTENT = ["visit_id", "visit_number", "visit_date", "channel_grouping",
-                "custom_dimensions", "hits"]
+_RAW_CONTENT = ["visit_id", "visit_number", "visit_date", "channel_grouping"]
 
 
 def tiebreak(df: DataFrame) -> Column:
@@ -190,14 +189,17 @@ def revenue_conditional_aggs() -> list[Column]:
     ]
 
 
-def visitor_session_numeric(rows: DataFrame, with_label: bool = True) -> DataFrame:
+def visitor_session_numeric(rows: DataFrame, with_label: bool = True, fill: bool = True) -> DataFrame:
     """One row per (split, visitor): numeric + revenue-conditional aggregates,
-    then visitor-level fills (median page views, mean hits per page) per split.
+    then visitor-level fills (median page views, mean hits per page) per split
+    unless ``fill`` is off.
     """
     aggs = visitor_numeric_aggs() + revenue_conditional_aggs()
     if with_label:
         aggs.append(F.max("label").alias("label"))
     feats = rows.groupBy("split", VISITOR).agg(*aggs)
+    if not fill:
+        return feats
     scalars = feats.groupBy("split").agg(
         F.median("pageviews_max").alias("_m_pv_max"),
         F.median("pageviews_mean").alias("_m_pv_mean"),

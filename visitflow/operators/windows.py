@@ -66,7 +66,16 @@ def _windows_array(windows, lo: str, hi: str) -> Column:
     return F.array(*items)
 
 
+def _epoch(day: dt.date) -> int:
+    return calendar.timegm(day.timetuple())
+
+
 def _explode_windows(df: DataFrame, part: str, windows, time_col: str) -> DataFrame:
+    ranges = [(w.start, w.x_end) if part == "x" else (w.y_start, w.y_end) for w in windows]
+    first, last = min(a for a, _ in ranges), max(b for _, b in ranges) + dt.timedelta(days=1)
+    # A plain range on the raw seconds reaches the scan, so rows outside of all
+    # windows are never decoded.
+    df = df.where((F.col(time_col) >= _epoch(first)) & (F.col(time_col) < _epoch(last)))
     day = utc_day(F.col(time_col))
     wins = F.filter(_windows_array(windows, part, part),
                     lambda w: day.between(w["lo"], w["hi"]))

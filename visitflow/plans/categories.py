@@ -201,7 +201,7 @@ def interaction_stats(spark: SparkSession, data_dir: str, key: str = "browser",
                       split: str = "train") -> DataFrame:
     rows = categorised_rows(labelled_window_rows(spark, data_dir, split))
     seq = session_rows(rows)
-    feats = visitor_session_numeric(seq)
+    feats = visitor_session_numeric(seq, fill=False)  # missing values don't count in group means
     firsts = V.first_values(seq, [key], ORDER, keys=("split", VISITOR), label=None)
     visitors = feats.join(firsts, ["split", VISITOR])
     out = interaction_features(visitors, [key], suffix=False)

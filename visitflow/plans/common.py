@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitflow.operators.sessions import cast_and_fill
 from visitflow.operators.windows import (WINDOWS, attach_label, feature_rows, window_labels)
-from visitflow.sources.exports import HISTORY, read_export, read_exports, typed_sessions
+from visitflow.sources.exports import HISTORY, read_export, typed_sessions
 
 
 def typed_export(spark: SparkSession, data_dir: str, export: str = HISTORY) -> DataFrame:
@@ -34,7 +34,3 @@ def labelled_window_rows(spark: SparkSession, data_dir: str, split: str | None =
     wins = windows_for(split)
     labels = window_labels(rows, F.col("revenue"), wins)
     return attach_label(feature_rows(rows, wins), labels)
-
-
-def both_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_exports(spark, data_dir)

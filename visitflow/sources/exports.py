@@ -94,14 +94,6 @@ def decode_json(c: Column | str, schema: T.StructType) -> Column:
     return F.from_json(c, schema)
 
 
-def json_field(df_col: str, *path: str) -> Column:
-    """A JSON leaf of a raw export column, as text (NULL when absent)."""
-    parsed = decode_json(F.col(df_col), JSON_COLUMNS[df_col])
-    for p in path:
-        parsed = parsed.getField(p)
-    return parsed
-
-
 def with_decoded(df: DataFrame) -> DataFrame:
     """Add one struct column per JSON column: ``_totals``, ``_device``, ..."""
     return df.select("*", *[decode_json(F.col(c), s).alias(f"_{c}")
@@ -111,7 +103,9 @@ def with_decoded(df: DataFrame) -> DataFrame:
 def row_key(cols: list[str] | None = None) -> Column:
     """A content key of a raw row: equal rows, and only those, share it."""
     cols = cols or EXPORT_COLUMNS
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    # JSON holds timestamps to the millisecond only
+    values = [F.unix_micros(c).alias(c) if c == "loaded_at" else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def typed_sessions(df: DataFrame) -> DataFrame:

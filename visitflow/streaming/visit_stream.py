@@ -6,9 +6,9 @@ restarts where it left off; sinks write one folder per micro-batch id with
 overwrite, so a batch replayed after a failure replaces its own output
 instead of adding to it.
 
-Exact re-deliveries carry the same ``loaded_at`` as the original, so the
-de-duplication state is keyed by (loaded_at, content hash) and bounded by a
-watermark on ``loaded_at``.
+Copies are told by the hash of their row.  A batch is compared with what the
+store already holds of the same load days, so a row is neither stored twice nor
+lost, however late it lands.
 """
 
 from __future__ import annotations
@@ -31,30 +31,33 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def distinct_deliveries(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Drop rows equal in every column to a row seen before (any batch)."""
-    return (stream.withColumn("_row_key", row_key())
-            .withWatermark("loaded_at", dedup_delay)
-            .dropDuplicates(["loaded_at", "_row_key"])
-            .drop("_row_key"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def _batch_writer(store_dir: str):
+    """Append the rows of a batch that no other batch has stored."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store_dir.rstrip('/')}/batch={batch_id}")
+        spark = batch.sparkSession
+        day = F.floor(F.unix_micros("loaded_at") / 86_400_000_000)
+        rows = (batch.withColumn("row_key", row_key()).withColumn("loaded_day", day)
+                .dropDuplicates(["row_key"]))
+        if _exists(spark, store_dir):
+            stored = (spark.read.schema("row_key string, loaded_day long, batch long").parquet(store_dir)
+                      .where(F.col("batch") != batch_id).drop("batch"))
+            rows = rows.join(stored, (rows.row_key == stored.row_key)
+                             & rows.loaded_day.eqNullSafe(stored.loaded_day), "left_anti")
+        rows.write.mode("overwrite").partitionBy("loaded_day").parquet(
+            f"{store_dir.rstrip('/')}/batch={batch_id}")
     return write
 
 
 def run_incremental_load(spark: SparkSession, landing_dir: str, store_dir: str,
                          checkpoint_dir: str, files_per_batch: int | None = None,
-                         available_now: bool = True, dedup_delay: str = "1 day"):
-    """Append the distinct rows of newly landed files to the session store.
-
-    ``dedup_delay`` is how far out of ``loaded_at`` order deliveries may
-    arrive; exact copies share ``loaded_at``, so it bounds the state kept.
-    """
-    stream = distinct_deliveries(read_deliveries(spark, landing_dir, files_per_batch),
-                                 dedup_delay)
+                         available_now: bool = True):
+    """Append the distinct rows of newly landed files to the session store."""
+    stream = read_deliveries(spark, landing_dir, files_per_batch)
     writer = (stream.writeStream.foreachBatch(_batch_writer(store_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
