@@ -28,7 +28,9 @@ MIN_ANSWER = 0.5
 K1, B = 1.2, 0.75
 BLOCK = 64
 """Postings that share one maximum weight."""
-INDEX_BYTES = 8_000_000
+GROUPS = 256
+"""Groups of items whose bounds are tested at once before a search."""
+INDEX_BYTES = 1_000_000
 """Text of the items that are indexed at once; more items make more passes."""
 
 
@@ -74,6 +76,10 @@ class ItemIndex:
         self.terms = {x: i for i, x in enumerate(postings)}
         self.postings = [(np.array([i for i, _ in p]), np.array([w for _, w in p])) for p in postings.values()]
         self.block_top = [np.maximum.reduceat(w, np.arange(0, len(w), BLOCK)) for _, w in self.postings]
+        groups = max(min(len(self.items), GROUPS), 1)
+        self.bounds = np.zeros((len(self.postings), groups), np.float32)
+        for bound, (numbers, weights) in zip(self.bounds, self.postings):
+            np.maximum.at(bound, numbers * groups // len(self.items), weights)
         self.top = np.array([w.max() for _, w in self.postings] + [0.0])
 
     def search(self, terms: list[int]) -> list[int]:
@@ -131,7 +137,7 @@ class ItemIndex:
                 continue
             terms = np.unique(numbers[a:b])
             terms = terms[terms >= 0]
-            if self.top[terms].sum() >= 1:
+            if (self.bounds[terms].sum(axis=0) >= 0.9999).any():
                 for item in self.search(terms.tolist()):
                     if self.items[item].is_in(words[a:b]):
                         return True

@@ -49,8 +49,10 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     columns = docs.columns
     place = F.struct(F.col("row.id").isNull().alias("last"), "row", "at")
+    # The outer form keeps the optimizer from testing the arrays ahead of time, which
+    # would split the text anew for every chunk.
     pieces = (chunked(docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")))
-              .select("row", F.posexplode("chunks").alias("at", "chunk")).where(F.size("chunk") > 1)
+              .select("row", F.posexplode_outer("chunks").alias("at", "chunk")).where(F.size("chunk") > 1)
               .withColumn("body", F.concat_ws("\n", "chunk")).drop("chunk")
               .withColumn("hash", F.xxhash64("body")))
     shared = (pieces.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"))
