@@ -5,7 +5,8 @@ earlier document.  Equal strings pick equal anchors: of all runs of ANCHOR bytes
 in a string, the one with the least hash.  So only places with the same anchor
 can match.  Where all that surrounds an anchor is the same in an earlier
 document, it is repeated as a whole.  Where it differs, the different
-surroundings are put next to each other and their suffixes are sorted; equal
+surroundings are put next to each other.  Those that also share half of what a
+string has beside its anchor, on one side of it, have their suffixes sorted; equal
 strings are then neighbours.
 
 Suffixes are sorted by linear grouping (Baier, "Linear-time suffix sorting",
@@ -27,6 +28,8 @@ from visitflow.operators.lookup import freeze
 
 LENGTH = 50
 ANCHOR = 16
+SIDE = (LENGTH - ANCHOR) // 2
+"""Bytes that every string has left or right of its anchor, or more."""
 SORTED_BYTES = 200_000
 """Surroundings are sorted together up to about this size; those of one anchor always are."""
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +104,8 @@ def _mixed(value: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, power: np.ndarray, inverse: np.ndarray):
-    """Hash of each anchor, hash of its surroundings, and their start and size.
+    """Hash of each anchor, hash of its surroundings, their start and size, and
+    where in them the anchor stands.
 
     The surroundings are all strings of LENGTH bytes that pick this anchor.
     """
@@ -114,8 +118,9 @@ def anchors(data: np.ndarray, power: np.ndarray, inverse: np.ndarray):
     picked = (least & ~_HIGH).astype(np.int64)
     starts = np.flatnonzero(np.diff(picked, prepend=-1))
     ends = np.append(starts[1:], len(picked)) + LENGTH - 1
-    around = _mixed((sums[ends] - sums[starts]) * inverse[starts] + (picked[starts] - starts).astype(np.uint64))
-    return runs[picked[starts]], around, starts, ends - starts
+    offsets = picked[starts] - starts
+    around = _mixed((sums[ends] - sums[starts]) * inverse[starts] + offsets.astype(np.uint64))
+    return runs[picked[starts]], around, starts, ends - starts, offsets
 
 
 def _find_anchors(batches):
@@ -128,12 +133,12 @@ def _find_anchors(batches):
             if len(power) < len(data):
                 power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * len(data), b)]), dtype=np.uint64)
                                   for b in (_BASE, _INVERSE))
-            anchor, around, starts, sizes = anchors(data, power, inverse)
+            anchor, around, starts, sizes, offsets = anchors(data, power, inverse)
             n = len(starts)
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(np.full(n, row["id"])), "text_hash": pa.array(np.full(n, row["text_hash"])),
                 "anchor": pa.array(anchor.view(np.int64)), "around": pa.array(around.view(np.int64)),
-                "place": pa.array(starts * 128 + sizes)})
+                "place": pa.array((starts * 64 + offsets) * 128 + sizes)})
 
 
 def repeated_starts(ids: list[int], pieces: list[bytes]) -> list[np.ndarray]:
@@ -155,6 +160,23 @@ def repeated_starts(ids: list[int], pieces: list[bytes]) -> list[np.ndarray]:
     return [found[a:b] - f for a, b, f in zip(cuts, cuts[1:], first)]
 
 
+def comparable(rows: list[dict]) -> list[dict]:
+    """Surroundings of one anchor that can have a string in common with those of
+    another document: SIDE bytes on one side of the anchor are equal."""
+    owners: dict[tuple[bool, bytes], int | None] = {}
+    sides = []
+    for row in rows:
+        at, piece = row["offset"], row["piece"]
+        own = [(True, piece[at:at + ANCHOR + SIDE])]
+        if at >= SIDE:
+            own.append((False, piece[at - SIDE:at + ANCHOR]))
+        for side in own:
+            if owners.setdefault(side, row["id"]) != row["id"]:
+                owners[side] = None
+        sides.append(own)
+    return [row for row, own in zip(rows, sides) if any(owners[side] is None for side in own)]
+
+
 def _sort_surroundings(batches):
     """Surroundings, sorted by anchor, to the repeated stretches of their documents."""
     def repeated(rows):
@@ -168,7 +190,7 @@ def _sort_surroundings(batches):
 
     rows, size = [], 0
     for _, group in groupby((r for b in batches for r in b.to_pylist()), lambda r: r["anchor"]):
-        group = list(group)
+        group = comparable(list(group))
         rows += group
         size += sum(len(r["piece"]) for r in group)
         if size >= SORTED_BYTES:
@@ -191,12 +213,13 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .withColumn("differs", F.min("around").over(same) != F.max("around").over(same))
         .withColumn("shared", F.min("id").over(same) != F.max("id").over(same))
         .where("shared and (differs or id > first)").drop("shared", "around"), "shared-anchors")
-    place = [(F.col("place") / 128).cast("long").alias("start"), (F.col("place") % 128).alias("size")]
+    place = [F.shiftright("place", 13).alias("start"), (F.col("place") % 128).alias("size")]
+    offset = (F.shiftright("place", 7) % 64).alias("offset")
     whole = shared.where("id > first").select("id", "text_hash", *place)
-    open_places = (shared.where("id = first").select(F.struct("id", "text_hash").alias("at"), "anchor", *place)
-                   .groupBy("at").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places")))
+    open_places = (shared.where("id = first").select(F.struct("id", "text_hash").alias("at"), "anchor", *place, offset)
+                   .groupBy("at").agg(F.collect_list(F.struct("anchor", "start", "size", "offset")).alias("places")))
     parts = (own.distinct().join(open_places, same_row("row", "at")).select("row", "text", F.explode("places").alias("p"))
-             .select("row.id", "row.text_hash", "p.anchor", "p.start", F.substring(
+             .select("row.id", "row.text_hash", "p.anchor", "p.start", "p.offset", F.substring(
                  F.col("text").cast("binary"), (F.col("p.start") + 1).cast("int"), F.col("p.size").cast("int")).alias("piece")))
     partly = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_surroundings, "id long, text_hash long, start long, size long")
