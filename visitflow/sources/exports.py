@@ -9,6 +9,9 @@ typed columns are derived from that text.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +93,29 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """A raw export from CSV files (a path or pattern) with its declared schema.
+
+    Columns are found by the header of each file, so files may order them
+    differently and have more.  Quotes in a value are doubled; an empty field is
+    NULL without quotes and empty text with them.  Values may hold line breaks,
+    so a file is read by one task: large exports should come in many files.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
+    headers = (lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+               .groupBy("header").agg(F.collect_list("file_path").alias("files")))
+    out = spark.createDataFrame([], EXPORT_SCHEMA)
+    for header, files in headers.collect():
+        names = next(csv.reader([header]))
+        schema = T.StructType([EXPORT_SCHEMA[n] if n in EXPORT_COLUMNS else T.StructField(f"_other{i}", T.StringType())
+                               for i, n in enumerate(names)])
+        rows = spark.read.csv([unquote(f) for f in files], schema, header=True, multiLine=True, quote='"',
+                              escape='"', nullValue="\0", emptyValue="", mode="FAILFAST")
+        out = out.unionByName(rows.select(*EXPORT_COLUMNS))
+    return out
+
+
 def decode_json(c: Column | str, schema: T.StructType) -> Column:
     return F.from_json(c, schema)
 
