@@ -30,7 +30,9 @@ def sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order, carry = list(keys), list(order), list(carry)
     part = [*keys, "_bucket"]
-    d = df.withColumn("_bucket", F.floor(F.col(time_col) / bucket_seconds))
+    # Dealt out by all columns: a shuffle on the keys alone, left by a join before
+    # this, would also do for the window, and keep a hot key in one task.
+    d = df.withColumn("_bucket", F.floor(F.col(time_col) / bucket_seconds)).repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order)
     d = d.select("*", F.row_number().over(w).alias("_rb"),
                  *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
