@@ -91,7 +91,8 @@ def test_drift_matches_brute_force(spark, folder):
         assert own.shift == shift or math.isclose(own.shift, shift, abs_tol=1e-9)
 
 
-def test_scoring_matrix_has_model_inputs(spark, sf_dir):
+def test_scoring_matrix_has_model_inputs(spark, data_root):
+    sf_dir = f"{data_root}/sf0.001"
     matrix = features.feature_matrix_scoring(spark, sf_dir).toPandas().set_index("full_visitor_id")
     visits = pd.read_parquet(f"{sf_dir}/scoring_visits.parquet")
     entrances = defaultdict(list)
