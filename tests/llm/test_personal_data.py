@@ -60,3 +60,13 @@ def test_disclosing_words(spark):
     clean = {r.doc_id: r.text for r in pd.sanitise(docs).collect()}
     assert clean[0] == rows[0][1].replace("Zebulon", "").replace("zeb@mail.example", "[email]")
     assert clean[7] == rows[7][1].replace("one7@mail.example", "[email]")
+
+
+def test_very_long_matches(spark):
+    # Made-up addresses and numbers with very many parts.
+    long_domain = "a@b" + ".c" * 200_000
+    texts = [(1, long_domain), (2, "1." * 20_000), (3, "+1" + " 2" * 200_000), (4, "a." * 200_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.base_spans for r in pd.personal_data_report(docs).collect()}
+    assert got[1] == f"email:0:{len(long_domain)}"
+    assert got[2].startswith("ip:0:7,ip:8:15,") and got[3] == got[4] == ""

@@ -20,7 +20,7 @@ from visitflow.operators.lookup import freeze
 #: Patterns by kind.  They start where a run of their characters starts, or where
 #: the last match ended; later starts within a run can't match if that one doesn't.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     # whole runs of 16 to 19 digits with single separators; shorter and longer runs are no cards
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
@@ -40,12 +40,15 @@ def _matches(text: Column, pattern: str) -> Column:
     """Matches in order, each with the length of the text since the last one and
     the text on either side of it."""
     between = F.split(text, pattern, -1)
+    # Zipped, as a split inside of the lambda would run again for each match.
+    zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), between,
+                          F.slice(between, F.lit(2), F.greatest(F.size(between), F.lit(0))))
     return F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda match, i: F.struct(
-            match.alias("match"), F.length(F.get(between, i)).alias("skipped"),
-            F.right(F.get(between, i), F.lit(CONTEXT + 1)).alias("before"),
-            F.left(F.get(between, i + 1), F.lit(CONTEXT + 1)).alias("after")))
+        F.filter(zipped, lambda z: z.getField("0").isNotNull()),
+        lambda z: F.struct(
+            z.getField("0").alias("match"), F.length(z.getField("1")).alias("skipped"),
+            F.right(z.getField("1"), F.lit(CONTEXT + 1)).alias("before"),
+            F.left(z.getField("2"), F.lit(CONTEXT + 1)).alias("after")))
 
 
 def _placed(rows: DataFrame, by: list[str]) -> DataFrame:
