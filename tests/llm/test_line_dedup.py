@@ -1,4 +1,4 @@
-"""Repeated line chunks against a plain loop over documents."""
+"""Repeated passages against a plain loop over documents."""
 
 import random
 
@@ -7,35 +7,54 @@ from pyspark.sql import functions as F
 from visitflow.llm import line_dedup
 
 
-def line_chunks(spark, texts):
-    """The chunks of each text, as the operator cuts them."""
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
-    return [r.chunks for r in line_dedup.chunked(docs).orderBy("i").collect()]
+def plain(rows):
+    """(id, text) of each row, in order, without lines of pairs that an earlier place has."""
+    seen, out = {}, []
+    for doc, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
+        lines = (text or "").split("\n")
+        told = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
+        gone = set()
+        for a, b, end in zip(told, told[1:], [*told[2:], len(lines)]):
+            own = (doc, text, a)
+            if seen.setdefault((lines[a], lines[b]), own) != own:
+                gone |= set(range(a, end))
+        out.append((doc, text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)))
+    return out
 
 
-def test_chunks_shift_with_their_lines(spark):
+def removed(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_dedup.remove_repeated_chunks(docs).orderBy("doc_id").collect()]
+
+
+def test_short_passages_between_other_lines(spark):
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 3)] for p in range(60)]
+    first = ["\n".join([f"a{p}", *own, f"b{p}"]) for p, own in enumerate(passages)]
+    again = ["\n".join([f"c{p}", "", *own, "", f"d{p}"]) for p, own in enumerate(passages)]
+    assert removed(spark, first + again) == first + [f"c{p}\n\nd{p}" for p in range(60)]
+
+
+def test_passages_shift_with_their_lines(spark):
     rng = random.Random(3)
-    passage = [f"line {rng.random()}" for _ in range(60)]
-    whole, shifted = line_chunks(spark, ["\n".join(passage), "\n".join(["new", "lines", *passage])])
-    assert sum(whole, []) == passage and sum(shifted, [])[2:] == passage
-    assert len([c for c in whole if c in shifted]) >= len(whole) - 2 > 5
+    passage = "\n".join(f"line {rng.random()}" for _ in range(60))
+    assert removed(spark, [passage, "new\nlines\n" + passage, passage]) == [passage, "new\nlines", ""]
+
+
+def test_single_lines_stay(spark):
+    texts = ["Title\n\none\n\ntwo", "Title\n\nthree\n\nfour", "x\ntwo\r\n\r\n\n\ny\n\n\n", "\n\n\n", "\n\n\n"]
+    assert removed(spark, texts) == texts
 
 
 def test_removal(spark):
     rng = random.Random(4)
-    lines = [f"l{i}" for i in range(40)]
+    lines = [f"l{i}" for i in range(40)] + [""] * 4
     texts = ["\n".join(lines[a:a + rng.randint(1, 25)]) for a in (rng.randrange(30) for _ in range(40))]
+    texts += ["\n".join(rng.choices(["", "a", "b", " ", "c"], k=rng.randint(1, 9))) for _ in range(40)]
     texts += ["", None, "\n\n\n\n", "one line", "one line", texts[0] + "\nx\n" + texts[0]]
     rows = [(i, t, len(t or ""), "c") for i, t in enumerate(texts)]
     rows += [(0, texts[0], 1, "c"), (None, texts[1], 1, "c"), (None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, hash string")
-    seen, want = {}, []
-    order = sorted(range(len(rows)), key=lambda i: (rows[i][0] is None, rows[i][0] or 0))
-    for i, chunks in zip(order, line_chunks(spark, [rows[i][1] for i in order])):
-        doc, text = rows[i][:2]
-        kept = [c for at, c in enumerate(chunks)
-                if len(c) == 1 or seen.setdefault("\n".join(c), (doc, text, at)) == (doc, text, at)]
-        want.append((doc, text if text is None else "\n".join(sum(kept, []))))
+    want = plain([r[:2] for r in rows])
     out = line_dedup.remove_repeated_chunks(docs)
     got = out.collect()
     assert out.columns == docs.columns

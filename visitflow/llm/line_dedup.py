@@ -1,10 +1,10 @@
 """Removal of repeated passages of several lines.
 
-Documents are cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines has a certain value.  As the content decides, a passage is
-cut the same way wherever it stands, also after lines were added or removed
-above it.  A chunk of two lines or more that stands somewhere else already is
-removed once its text has been compared with the first one.
+Every line is hashed, and so is known every pair of neighbouring lines.  A
+passage of two lines or more stands somewhere else exactly if all of its pairs
+do, so the lines of pairs that stand further up in the corpus are removed: each
+repeated passage from its first to its last line, whatever surrounds it.  Blank
+lines carry no text; they don't count as neighbours.
 """
 
 from __future__ import annotations
@@ -15,59 +15,68 @@ from pyspark.sql import functions as F
 from visitflow.llm.rows import row_key, same_row
 from visitflow.operators.lookup import freeze
 
-CUT_EVERY = 4
-"""Average number of lines in a chunk."""
 
+def _lines(text: str) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-def _chunk_starts(hashes: Column) -> Column:
-    """Numbers of the lines that begin a chunk, from the hashes of all lines."""
-    rolling = F.transform(hashes, lambda h, i: F.when(i > 0, F.xxhash64(F.get(hashes, i - 1), h)))
-    return F.filter(
-        F.transform(rolling, lambda r, i: F.when(r.isNull() | (F.pmod(r, F.lit(CUT_EVERY)) == 0), i)),
-        lambda i: i.isNotNull())
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) == ""
 
-def chunked(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``chunks``: an array of line arrays that together are the text."""
-    lined = docs.withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n", -1))
-    hashed = lined.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    started = hashed.withColumn("starts", F.concat(_chunk_starts(F.col("hashes")),
-                                                   F.array(F.size("hashes")))).drop("hashes")
-    return started.withColumn("chunks", F.transform(
-        F.slice("starts", 1, F.size("starts") - 1),
-        lambda start, i: F.slice("lines", start + 1, F.get("starts", i + 1) - start))).drop("lines", "starts")
+
+def line_pairs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``row``, the hashes ``a`` and ``b`` of two neighbouring lines, and where the
+    first one is (``at``) and the next line after both that isn't blank (``end``)."""
+    lined = docs.select(row_key(key, text).alias("row"), _lines(text).alias("lines"))
+    told = lined.select("row", F.size("lines").alias("n"), F.filter(
+        F.transform("lines", lambda x, i: F.when(~_is_blank(x), F.struct(i.alias("at"), F.xxhash64(x).alias("hash")))),
+        lambda t: t.isNotNull()).alias("told"))
+    follower = lambda i: F.get("told", i + 1)
+    # The outer form keeps the optimizer from testing the arrays ahead of time, which
+    # would split the text anew.
+    return (told.select("row", F.explode_outer(F.transform("told", lambda t, i: F.struct(
+        t.hash.alias("a"), follower(i).hash.alias("b"), t.at.alias("at"),
+        F.coalesce(follower(i + 1).at, F.col("n")).alias("end")))).alias("pair"))
+        .select("row", "pair.*").where("b is not null"))
+
+
+def _mixed_hashes(docs: DataFrame, text: str) -> DataFrame:
+    """Hashes that different lines share, from a comparison of the lines themselves."""
+    lines = docs.select(F.explode_outer(_lines(text)).alias("line")).where(~_is_blank(F.col("line")))
+    return (lines.select(F.xxhash64("line").alias("hash"), "line").distinct()
+            .groupBy("hash").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("hash"))
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the line chunks that occur earlier.
+    """``docs`` without the passages of two lines or more that occur earlier.
 
     Earlier is a smaller ``key`` (NULL comes last), or the same document further
-    up.  Single lines stay, and so do rows: a document that only repeats others
-    is left with an empty text or its single lines.  A NULL text stays NULL.
-    Rows with equal key and text are one document, so they don't remove each
-    other's chunks.  ``n_chars``, if there is such a column, is counted again.
+    up.  Every line that goes has an earlier copy that stays; blank lines go with
+    the line above them.  Lines that are repeated alone stay, and so do rows: a
+    document that only repeats others is left with an empty text.  A NULL text
+    stays NULL.  Rows with equal key and text are one document, so they don't
+    remove each other's lines.  ``n_chars``, if there is such a column, is counted
+    again.  Lines with the hash of another line (one in billions) are left alone.
     """
     columns = docs.columns
     place = F.struct(F.col("row.id").isNull().alias("last"), "row", "at")
-    # The outer form keeps the optimizer from testing the arrays ahead of time, which
-    # would split the text anew for every chunk.
-    pieces = (chunked(docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")))
-              .select("row", F.posexplode_outer("chunks").alias("at", "chunk")).where(F.size("chunk") > 1)
-              .withColumn("body", F.concat_ws("\n", "chunk")).drop("chunk")
-              .withColumn("hash", F.xxhash64("body")))
-    shared = (pieces.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-              .where("first != final").select("hash", "first"))
-    repeated = freeze(pieces.join(shared, "hash").select(
-        "hash", "row", "at", "body", (place == F.col("first")).alias("is_first")), "repeated-chunks")
-    originals = repeated.where("is_first").select("hash", "body").distinct()
-    extra = (repeated.where("not is_first").join(originals, ["hash", "body"])
-             .groupBy("row").agg(F.collect_set("at").alias("removed")))
-    marked = docs.withColumn("row", row_key(key, text)).join(
-        extra.withColumnRenamed("row", "found"), same_row("row", "found"), "left")
-    whole = marked.where("removed is null").select(*columns)
-    cut = chunked(marked.where("removed is not null"), text)
-    kept = F.filter("chunks", lambda chunk, i: ~F.array_contains("removed", i))
-    cut = cut.withColumn(text, F.concat_ws("\n", F.flatten(kept)))
+    pairs = line_pairs(docs, key, text)
+    mixed = F.broadcast(freeze(_mixed_hashes(docs, text), "mixed-hashes"))
+    shared = (pairs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+              .where("first != final").select("a", "b", "first"))
+    for line in ("a", "b"):
+        shared = shared.join(mixed, F.col(line) == F.col("hash"), "left_anti")
+    extra = (pairs.join(shared, ["a", "b"]).where(place != F.col("first"))
+             .groupBy("row").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
+             .select(F.col("row").alias("_found"), F.array_distinct(F.flatten(F.transform(
+                 "spans", lambda s: F.sequence(s.at, s.end - 1)))).alias("_removed")))
+    marked = (docs.withColumn("_row", row_key(key, text)).join(extra, same_row("_row", "_found"), "left")
+              .withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(text))))
+    # Numbers of lines are subtracted as sets, which takes time in proportion to the lines.
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
+    cut = marked.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(
+        F.concat_ws("\n", F.transform(kept, lambda i: F.get("_lines", i)))))
     if "n_chars" in columns:
-        cut = cut.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(cut.select(*columns))
+        cut = cut.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(
+            F.length(text).cast(docs.schema["n_chars"].dataType)))
+    return cut.select(*columns)
