@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 from visitflow.llm import licenses
 
@@ -41,3 +42,24 @@ def test_notices_with_changed_words(spark):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i].labels for i in (1, 2, 3, 4)] == ["mit", "mit", "", ""]
     assert got[1].score == 1 and 0.8 <= got[2].score < 1 and got[3].score == 0 and got[1].n_base == 0
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels for r in licenses.license_report(docs).orderBy("doc_id").collect()]
+
+
+def test_short_statements(spark):
+    assert labels(spark, [
+        "This work is licensed under the GNU General Public License, version 3.", "(c) Someone. All rights reserved.",
+        "Distributed under the 3-clause BSD license.", "under the GNU Lesser General Public License",
+        "all rights are reserved", "The general public has a license."]) == [
+            "gpl", "all-rights-reserved", "bsd", "lgpl", "", ""]
+
+
+def test_quotes_from_within_licence_texts(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    names = list(licenses.TEXTS)
+    words = [(folder / f"{name}.txt").read_text().split() for name in names]
+    middles = ["Before it. " + " ".join(w[len(w) // 2:len(w) // 2 + 45]) + " After it." for w in words]
+    assert labels(spark, middles) == [licenses.TEXTS[name] for name in names]

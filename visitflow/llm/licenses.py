@@ -5,10 +5,15 @@ A hit votes for the diagonal it lies on: its place in the text less its place
 in the template.  A licence that is quoted word for word has all its votes on
 one diagonal; added or missing words move the rest to a diagonal nearby, so
 neighbouring ones are merged before the span is checked against the template.
+Whole licence texts are cut into short sections that are voted on separately, so
+any part of a licence is found, not only its opening words.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ MAX_SHIFT = 4
 """Diagonals that are this many words apart, at most, are merged."""
 MIN_COVERAGE = 0.8
 """Share of a notice's word runs that a span must have."""
+SECTION = 20
+"""Words in a section of a licence text."""
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -28,6 +35,30 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+#: Short statements, which count where all their words stand consecutively.
+STATEMENTS = {
+    "the mit license": "mit",
+    "spdx license identifier mit": "mit",
+    "the apache license": "apache-2",
+    "apache license 2 0": "apache-2",
+    "spdx license identifier apache 2 0": "apache-2",
+    "the bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "2 clause bsd": "bsd",
+    "3 clause bsd": "bsd",
+    "gnu general public license": "gpl",
+    "under the gpl": "gpl",
+    "under the gnu gpl": "gpl",
+    "spdx license identifier gpl": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "under the lgpl": "lgpl",
+    "gnu affero general public license": "agpl",
+    "under the agpl": "agpl",
+    "all rights reserved": "all-rights-reserved",
+}
+#: Files with whole licence texts.
+TEXTS = {"mit": "mit", "apache-2.0": "apache-2", "bsd": "bsd", "gpl-2": "gpl", "gpl-3": "gpl"}
 #: Opening words of licence notices.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -55,38 +86,63 @@ def _with_words(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("words", F.array_remove(F.split(ascii_lower(F.col(text)), NOT_WORD), ""))
 
 
-def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row for each word run of each template, of which ``runs`` is the number."""
-    rows = [(t, label, exact) for own, exact in ((phrases, True), (notices, False)) for t, label in own.items()]
-    found = _with_words(spark.createDataFrame(rows, "template string, label string, exact boolean"), "template")
+def sections(texts: dict[str, str]) -> dict[str, str]:
+    """The licence texts in sections of SECTION words; the last one of a text may be longer."""
+    found = {}
+    for name, label in texts.items():
+        text = (Path(__file__).parent / "license_texts" / f"{name}.txt").read_text("utf-8")
+        words = [w for w in re.split(NOT_WORD, text.lower()) if w]
+        starts = range(0, max(len(words) - SECTION, 0) + 1, SECTION)
+        for start in starts:
+            end = len(words) if start == starts[-1] else start + SECTION
+            found[" ".join(words[start:end])] = label
+    return found
+
+
+def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str],
+              statements: dict[str, str], texts: dict[str, str]) -> DataFrame:
+    """One row for each word run of each template, of which ``runs`` is the number.
+
+    ``exact`` marks phrases; ``whole`` marks them and statements, which need all runs.
+    """
+    rows = [(t, label, exact, whole)
+            for own, exact, whole in ((phrases, True, True), (statements, False, True),
+                                      (notices | sections(texts), False, False))
+            for t, label in own.items()]
+    found = _with_words(spark.createDataFrame(
+        rows, "template string, label string, exact boolean, whole boolean"), "template")
     return (found.withColumn("runs", F.size("words") - RUN + 1)
-            .select("template", "label", "exact", "runs", F.posexplode(_runs(F.col("words"))).alias("place", "run")))
+            .select("template", "label", "exact", "whole", "runs",
+                    F.posexplode(_runs(F.col("words"))).alias("place", "run")))
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-         key: str = "doc_id", text: str = "text") -> DataFrame:
+         key: str = "doc_id", text: str = "text", statements: dict[str, str] = STATEMENTS,
+         texts: dict[str, str] = TEXTS) -> DataFrame:
     """The licence spans of all documents: ``row`` (the document's id and text
     hash), ``label``, ``exact``, ``first_word``, ``n_words`` and ``score``.
 
-    Phrases count where their words stand consecutively.  Notices need
-    MIN_COVERAGE of their word runs within a span that is not much longer than
-    they are; ``score`` is the share found.  Templates have three words or more.
-    A document whose text is NULL or shorter has no spans.
+    Phrases (``exact``) and statements count where their words stand consecutively.
+    Notices and sections of licence texts need MIN_COVERAGE of their word runs
+    within a span that is not much longer than they are; ``score`` is the share
+    found.  Templates have three words or more.  A document whose text is NULL or
+    shorter has no spans.
     """
     runs = (_with_words(docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")), "text")
             .select("row", F.posexplode(_runs(F.col("words"))).alias("at", "run")))
-    votes = (runs.join(F.broadcast(templates(docs.sparkSession, phrases, notices)), "run")
-             .groupBy("row", "template", "label", "exact", "runs", (F.col("at") - F.col("place")).alias("diagonal"))
+    template = ["template", "label", "exact", "whole", "runs"]
+    votes = (runs.join(F.broadcast(templates(docs.sparkSession, phrases, notices, statements, texts)), "run")
+             .groupBy("row", *template, (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.min("at").alias("start"), F.max("at").alias("end"),
                   F.collect_set("place").alias("places")))
-    quoted = votes.where(F.col("exact") & (F.size("places") == F.col("runs"))).select(
+    quoted = votes.where(F.col("whole") & (F.size("places") == F.col("runs"))).select(
         "row", "label", "exact", F.col("diagonal").alias("first_word"),
         (F.col("runs") + RUN - 1).alias("n_words"), F.lit(1.0).alias("score"))
     by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > MAX_SHIFT
-    merged = (votes.where("not exact").withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    merged = (votes.where("not whole").withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("apart").over(by_diagonal))
-              .groupBy("row", "template", "label", "exact", "runs", "span")
+              .groupBy("row", *template, "span")
               .agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start") + RUN).alias("n_words"),
                    (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")).alias("score")))
     near = merged.where((F.col("score") >= MIN_COVERAGE)
