@@ -63,3 +63,14 @@ def test_quotes_from_within_licence_texts(spark):
     words = [(folder / f"{name}.txt").read_text().split() for name in names]
     middles = ["Before it. " + " ".join(w[len(w) // 2:len(w) // 2 + 45]) + " After it." for w in words]
     assert labels(spark, middles) == [licenses.TEXTS[name] for name in names]
+
+
+def test_similar_licences_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons {} International License."
+    kinds = {"Attribution 4.0": "cc-by", "Attribution-NonCommercial 4.0": "cc-by-nc",
+             "Attribution-ShareAlike 4.0": "cc-by-sa", "Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd"}
+    assert labels(spark, [notice.format(kind) for kind in kinds]) == list(kinds.values())
+    gpl = next(t for t, label in licenses.NOTICES.items() if label == "gpl") + " license"
+    assert labels(spark, [gpl, gpl.replace("gnu general", "gnu lesser general")]) == ["gpl", "lgpl"]
+    assert labels(spark, ["CC BY 4.0", "CC BY-SA 4.0", "under the creative commons attribution"]) == [
+        "cc-by", "cc-by-sa", "cc-by"]

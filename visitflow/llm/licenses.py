@@ -57,6 +57,16 @@ STATEMENTS = {
     "under the agpl": "agpl",
     "all rights reserved": "all-rights-reserved",
 }
+#: The kinds of Creative Commons licences differ by their last words.
+STATEMENTS |= {
+    f"creative commons attribution{use}{change}": f"cc-by{of_use}{of_change}"
+    for use, of_use in {"": "", " noncommercial": "-nc", " non commercial": "-nc"}.items()
+    for change, of_change in {"": "", " sharealike": "-sa", " share alike": "-sa", " noderivatives": "-nd",
+                              " noderivs": "-nd", " no derivatives": "-nd", " no derivative works": "-nd"}.items()}
+STATEMENTS |= {f"cc by {version}": "cc-by" for version in range(1, 5)} | {
+    f"cc by {kind}": f"cc-by-{kind.replace(' ', '-')}" for kind in ("sa", "nd", "nc sa", "nc nd")}
+#: Word runs that tell a licence from similar ones; a span must have those of its template.
+DECISIVE = ["gnu general public"]
 #: Files with whole licence texts.
 TEXTS = {"mit": "mit", "apache-2.0": "apache-2", "bsd": "bsd", "gpl-2": "gpl", "gpl-3": "gpl"}
 #: Opening words of licence notices.
@@ -69,8 +79,6 @@ NOTICES = {
     "that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu "
     "general public license as published by the free software foundation": "gpl",
-    "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
-    "this work is licensed under the creative commons attribution": "cc-by",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 
@@ -104,6 +112,7 @@ def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, s
     """One row for each word run of each template, of which ``runs`` is the number.
 
     ``exact`` marks phrases; ``whole`` marks them and statements, which need all runs.
+    ``needed`` has the places of the template's decisive runs.
     """
     rows = [(t, label, exact, whole)
             for own, exact, whole in ((phrases, True, True), (statements, False, True),
@@ -111,8 +120,10 @@ def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, s
             for t, label in own.items()]
     found = _with_words(spark.createDataFrame(
         rows, "template string, label string, exact boolean, whole boolean"), "template")
+    needed = F.filter(F.sequence(F.lit(0), F.size("words") - RUN),
+                      lambda i: F.array_join(F.slice("words", i + 1, RUN), " ").isin(DECISIVE))
     return (found.withColumn("runs", F.size("words") - RUN + 1)
-            .select("template", "label", "exact", "whole", "runs",
+            .select("template", "label", "exact", "whole", "runs", needed.alias("needed"),
                     F.posexplode(_runs(F.col("words"))).alias("place", "run")))
 
 
@@ -122,10 +133,11 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     """The licence spans of all documents: ``row`` (the document's id and text
     hash), ``label``, ``exact``, ``first_word``, ``n_words`` and ``score``.
 
-    Phrases (``exact``) and statements count where their words stand consecutively.
-    Notices and sections of licence texts need MIN_COVERAGE of their word runs
-    within a span that is not much longer than they are; ``score`` is the share
-    found.  Templates have three words or more.  A document whose text is NULL or
+    Phrases (``exact``) and statements count where their words stand consecutively;
+    of statements that begin at the same word, only the longest counts.  Notices
+    and sections of licence texts need their decisive word runs, and MIN_COVERAGE of
+    all runs, within a span that is not much longer than they are; ``score`` is the
+    share found.  Templates have three words or more.  A document whose text is NULL or
     shorter has no spans.
     """
     runs = (_with_words(docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")), "text")
@@ -134,18 +146,22 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     votes = (runs.join(F.broadcast(templates(docs.sparkSession, phrases, notices, statements, texts)), "run")
              .groupBy("row", *template, (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.min("at").alias("start"), F.max("at").alias("end"),
-                  F.collect_set("place").alias("places")))
+                  F.collect_set("place").alias("places"), F.first("needed").alias("needed")))
     quoted = votes.where(F.col("whole") & (F.size("places") == F.col("runs"))).select(
         "row", "label", "exact", F.col("diagonal").alias("first_word"),
         (F.col("runs") + RUN - 1).alias("n_words"), F.lit(1.0).alias("score"))
+    longest = F.max("n_words").over(Window.partitionBy("row", "exact", "first_word"))
+    quoted = quoted.withColumn("longest", longest).where("exact or n_words = longest").drop("longest")
     by_diagonal = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > MAX_SHIFT
     merged = (votes.where("not whole").withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("apart").over(by_diagonal))
               .groupBy("row", *template, "span")
               .agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start") + RUN).alias("n_words"),
-                   (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")).alias("score")))
-    near = merged.where((F.col("score") >= MIN_COVERAGE)
+                   F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                   F.first("needed").alias("needed"))
+              .withColumn("score", F.size("places") / F.col("runs")))
+    near = merged.where((F.col("score") >= MIN_COVERAGE) & (F.size(F.array_except("needed", "places")) == 0)
                         & (F.col("n_words") <= 1.25 * (F.col("runs") + RUN))).select(quoted.columns)
     return quoted.unionByName(near)
 
