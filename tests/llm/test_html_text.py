@@ -30,6 +30,16 @@ def test_header_with_the_heading_and_named_wrapper():
     assert main_text(page) == f"Name {LONG.strip()}"
 
 
+def test_chapters_named_like_boilerplate():
+    links = "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(9))
+    chapters = (f"<h2 id='related-work'><a href=#related-work>Related work</a></h2><p>{LONG}</p>"
+                f"<section id='social-effects'><p>Effects. {LONG}</p></section><div id=search-methods><p>Methods.</p></div>")
+    want = f"Related work {LONG}Effects. {LONG}Methods."
+    dropped = f"<ul class='related-posts'>{links}</ul><div class='advert'>{LONG}</div>"
+    assert main_text(f"<article>{chapters}<div class='alert info'>Mind this.</div>{dropped}</article>") == want + " Mind this."
+    assert main_text(f"<body><div><p>{LONG}</p>{chapters}{dropped}</div><div id=top-banner>{LONG}</div>") == LONG + want
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain text", "<", "<p", "<p>open", "</p></div>x", "<script>never ends",
            "<a title='a > b'>quoted</a>", "<div>" * 3_000 + "deep", "<p class=\"x>unclosed quote</p>"]

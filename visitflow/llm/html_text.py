@@ -6,7 +6,8 @@ largest sum of densities holds the main text; other parts of the page count
 too if they are as dense as the sparsest element between it and the body
 (Sun, Song and Liao, "DOM based content extraction via text density", 2011).
 Menus, adverts, comments and the like are taken out before that by what their
-tags, classes and roles say.
+tags, classes and roles say.  Inside the article names are weak evidence, as
+"related-work" may be a chapter; there, what they mark must consist of links too.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ BOILERPLATE_WORDS = set(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer masthead "
     "comment comments disqus respond reply replies share sharing social related recommended "
     "complementary contentinfo search".split())
+#: Classes and roles, and ids, that mean boilerplate inside the article as well.
+SURE_NAMES = set("ad ads advert adverts advertisement adsense sponsored comments disqus newsletter sidebar navbar "
+                 "breadcrumb breadcrumbs pagination complementary contentinfo".split())
+SURE_IDS = {"comments", "disqus"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_TAGS = {"article", "main"}
 
 
@@ -52,6 +58,8 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.dropped = ["body"], [0], [False]
+        self.doubtful: dict[int, str] = {}
+        """Elements that are dropped for a name that may mean something else, and its attribute."""
         self.pieces: list[tuple[int, str]] = []
         open_elements, at = [0], 0
         for token in _TOKEN.finditer(source):
@@ -71,7 +79,10 @@ class _Page:
                     self._close(open_elements, {"p"}, {"td", "th", "li", "div", "section", "article", "table"})
                 self.tags.append(tag)
                 self.parents.append(open_elements[-1])
-                self.dropped.append(_is_boilerplate(tag, token["attributes"]))
+                sign = _boilerplate_sign(tag, token["attributes"])
+                self.dropped.append(bool(sign))
+                if sign in ("class", "id"):
+                    self.doubtful[len(self.tags) - 1] = sign
                 if tag not in VOID:
                     open_elements.append(len(self.tags) - 1)
         if at < len(source):
@@ -87,20 +98,48 @@ class _Page:
                 return
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _boilerplate_sign(tag: str, attributes: str) -> str:
+    """What marks an element as boilerplate: "sure", "class" or "id" for a doubtful name, or nothing."""
     if tag in BOILERPLATE_TAGS:
-        return True
+        return "sure"
     if not attributes or tag in ARTICLE_TAGS:
-        return False
+        return ""
+    signs = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return "sure"
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return "sure"
         if name in ("class", "id", "role") and BOILERPLATE_WORDS & set(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            if (SURE_IDS if name == "id" else SURE_NAMES) & set(value.split()) and tag not in HEADINGS:
+                return "sure"
+            signs.add("id" if name == "id" else "class")
+    return min(signs, default="")
+
+
+def _restore_content(page: _Page, articles: set[int], signs: set[str]) -> bool:
+    """Whether something in the articles was dropped for its name alone, though it isn't
+    made of links.  Headings stay in any case: their names are made from their text."""
+    inside = [i in articles for i in range(len(page.tags))]
+    for i in range(1, len(inside)):
+        inside[i] = inside[i] or inside[page.parents[i]]
+    doubtful = [i for i, sign in page.doubtful.items() if inside[i] and sign in signs and page.dropped[i]]
+    if not doubtful:
+        return False
+    in_link, chars, link_chars = ([0] * len(inside) for _ in range(3))
+    for i in range(1, len(inside)):
+        in_link[i] = page.tags[i] == "a" or in_link[page.parents[i]]
+    for i, text in page.pieces:
+        chars[i] += len(text.strip())
+        link_chars[i] += len(text.strip()) * in_link[i]
+    for i in range(len(inside) - 1, 0, -1):
+        chars[page.parents[i]] += chars[i]
+        link_chars[page.parents[i]] += link_chars[i]
+    kept = [i for i in doubtful if page.tags[i] in HEADINGS or 2 * link_chars[i] < chars[i]]
+    for i in kept:
+        page.dropped[i] = False
+    return bool(kept)
 
 
 def _restore_holders(page: _Page) -> None:
@@ -124,7 +163,8 @@ def main_text(source: str | None) -> str:
         return ""
     page = _Page(source)
     _restore_holders(page)
-    n, parents, dropped = len(page.tags), page.parents, page.dropped
+    _restore_content(page, {i for i, tag in enumerate(page.tags) if tag in ARTICLE_TAGS}, {"class", "id"})
+    n, parents, dropped = len(page.tags), page.parents, [*page.dropped]
     for i in range(1, n):
         dropped[i] = dropped[i] or dropped[parents[i]]
     in_link = [False] * n
@@ -172,6 +212,10 @@ def main_text(source: str | None) -> str:
     else:
         dense = {best} | {i for i in range(1, n) if parents[i] in path and i not in path
                           and densities[i] >= threshold > 0}
+    if _restore_content(page, dense - {0}, {"id"}):
+        dropped = [*page.dropped]
+        for i in range(1, n):
+            dropped[i] = dropped[i] or dropped[parents[i]]
     chosen = [i in dense for i in range(n)]
     for i in range(1, n):
         chosen[i] = chosen[i] or chosen[parents[i]]
