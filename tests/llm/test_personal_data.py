@@ -62,6 +62,18 @@ def test_disclosing_words(spark):
     assert clean[7] == rows[7][1].replace("one7@mail.example", "[email]")
 
 
+def test_disclosing_words_far_from_the_entity(spark):
+    some = lambda n: " ".join(f"common{c}" for c in "abcdefghij" * n)
+    rows = [(i, f"Zebulon {some(i + 3)} Zebulon {'x ' * i}zeb@mail.example {some(9)} \U0001f600 ZEBULON.") for i in range(5)]
+    rows += [(i, f"{some(3)} one{i}@mail.example") for i in range(5, 60)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    report = {r.doc_id: r.spans for r in pd.personal_data_report(docs).collect()}
+    for i, text in rows:
+        names = "".join(f",term:{m.start()}:{m.end()}" for m in re.finditer("(?i)zebulon", text))
+        assert report[i] == plain(text) + names
+    assert not [r for r in pd.sanitise(docs).collect() if "zebulon" in r.text.lower()]
+
+
 def test_very_long_matches(spark):
     # Made-up addresses and numbers with very many parts.
     long_domain = "a@b" + ".c" * 200_000

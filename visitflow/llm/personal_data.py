@@ -92,7 +92,7 @@ def find_entities(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 
 def _nearby_words(entities: DataFrame) -> DataFrame:
-    """Whole words next to entities that come up in several contexts, with their places."""
+    """Whole words next to entities that come up in several contexts."""
     shared = entities.groupBy("kind", "match").agg(
         F.count_distinct("row").alias("entity_docs"),
         F.count_distinct(F.xxhash64("before", "after")).alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
@@ -104,16 +104,28 @@ def _nearby_words(entities: DataFrame) -> DataFrame:
                 F.struct(F.lit(False).alias("left"), F.col("after").alias("text")))))
             .withColumn("near", F.when(cut & F.col("side.left"), F.regexp_replace("side.text", r"^\p{L}+", ""))
                         .when(cut, F.regexp_replace("side.text", r"\p{L}+$", "")).otherwise(F.col("side.text")))
-            .withColumn("origin", F.when(F.col("side.left"), F.col("start") - F.length("near")).otherwise(F.col("end")))
-            .select("row", "kind", "match", "entity_docs", "context", "origin",
-                    F.posexplode(_matches(F.col("near"), _WORD)).alias("n", "found")))
-    return (_placed(side, ["row", "kind", "match", "origin"])
-            .select("row", "kind", "match", "entity_docs", "context", F.lower("found.match").alias("word"),
-                    (F.col("origin") + F.col("start")).alias("start"), (F.col("origin") + F.col("end")).alias("end")))
+            .select("row", "kind", "match", "entity_docs", "context",
+                    F.explode(F.regexp_extract_all("near", F.lit(_WORD), F.lit(0))).alias("word")))
+    return side.withColumn("word", F.lower("word"))
 
 
-def disclosing_words(docs: DataFrame, entities: DataFrame, text: str = "text") -> DataFrame:
-    """``row``, ``start``, ``end`` and ``disclosure`` of words that give an entity away."""
+def _word_places(docs: DataFrame, rows: DataFrame, key: str, text: str) -> DataFrame:
+    """All words of the documents in ``rows``, with their places."""
+    wanted = rows.select(F.col("row").alias("wanted")).distinct()
+    zipped = F.arrays_zip(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.split("text", _WORD, -1))
+    found = F.transform(F.filter(zipped, lambda z: z.getField("0").isNotNull()), lambda z: F.struct(
+        z.getField("0").alias("match"), F.length(z.getField("1")).alias("skipped")))
+    words = (docs.select(row_key(key, text).alias("row"), F.col(text).alias("text"))
+             .join(wanted, same_row("row", "wanted"), "left_semi")
+             .select("row", F.posexplode(found).alias("n", "found")).distinct())
+    return _placed(words, ["row"]).select("row", F.lower("found.match").alias("word"), "start", "end")
+
+
+def disclosing_words(docs: DataFrame, entities: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``row``, ``start``, ``end`` and ``disclosure`` of words that give an entity away.
+
+    They count at all their places in the documents that have the entity.
+    """
     words = freeze(_nearby_words(entities), "nearby-words")
     pairs = words.groupBy("kind", "match", "word").agg(
         F.first("entity_docs").alias("entity_docs"), F.count_distinct("row").alias("both"),
@@ -126,8 +138,11 @@ def disclosing_words(docs: DataFrame, entities: DataFrame, text: str = "text") -
     strong = (pairs.join(seen, "word").where(information > 0)
               .withColumn("disclosure", shared / information).where(F.col("disclosure") >= GENERALISE)
               .select("kind", "match", "word", "disclosure"))
-    return (words.join(strong, ["kind", "match", "word"])
-            .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure")))
+    terms = freeze(entities.select("row", "kind", "match").distinct().join(strong, ["kind", "match"])
+                   .groupBy("row", "word").agg(F.max("disclosure").alias("disclosure")), "disclosing-words")
+    return (_word_places(docs, terms, key, text).alias("p")
+            .join(terms.alias("t"), same_row("p.row", "t.row") & (F.col("p.word") == F.col("t.word")))
+            .select("p.row", "start", "end", "disclosure"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,7 +153,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     of different kinds may overlap.
     """
     entities = freeze(find_entities(docs, key, text), "entities")
-    words = disclosing_words(docs, entities, text).withColumn("kind", F.lit("term"))
+    words = disclosing_words(docs, entities, key, text).withColumn("kind", F.lit("term"))
     spans = entities.select("row", "start", "end", "kind", F.lit(1.0).alias("disclosure")).unionByName(words)
     order = F.array_position(F.lit(KINDS), F.col("kind")).cast("int").alias("order")
     return spans.groupBy("row").agg(F.sort_array(F.collect_list(
