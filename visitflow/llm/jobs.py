@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm import (bpe, decontaminate, html_text, language, licenses, line_dedup, personal_data,
-                           quality, simhash, substring_dedup)
+                           quality, quality_network, simhash, substring_dedup)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,6 +81,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(docs, quality.train(docs, read(spark, data_dir, "labels")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the third that measures accuracy.
+    """
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality_network.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    return quality_network.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def personal_data_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data or words that disclose it."""
     report = personal_data.personal_data_report(read(spark, data_dir, "documents"))
