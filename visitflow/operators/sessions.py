@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from visitflow.functions.calendar import DAY_SECONDS, prediction_anchor, utc_day
 from visitflow.functions.numeric import gap_mean, nan_to_null, ratio
 from visitflow.operators.ordered import first_by, last_by, sequence
+from visitflow.operators.ranking import group_medians
 
 VISITOR = "full_visitor_id"
 # Visits of a visitor are ordered by start, then session id, then delivery
@@ -200,12 +201,12 @@ def visitor_session_numeric(rows: DataFrame, with_label: bool = True, fill: bool
     feats = rows.groupBy("split", VISITOR).agg(*aggs)
     if not fill:
         return feats
+    medians = group_medians(feats, ["split"], ["pageviews_max", "pageviews_mean"]).toDF(
+        "split", "_m_pv_max", "_m_pv_mean")
     scalars = feats.groupBy("split").agg(
-        F.median("pageviews_max").alias("_m_pv_max"),
-        F.median("pageviews_mean").alias("_m_pv_mean"),
         nan_to_null(F.avg("hits_per_page_max")).alias("_a_hpp_max"),
         nan_to_null(F.avg("hits_per_page_mean")).alias("_a_hpp_mean"))
-    filled = feats.join(F.broadcast(scalars), "split", "left")
+    filled = feats.join(F.broadcast(scalars), "split", "left").join(F.broadcast(medians), "split", "left")
     return (filled
             .withColumn("pageviews_max", F.coalesce("pageviews_max", "_m_pv_max"))
             .withColumn("pageviews_mean", F.coalesce("pageviews_mean", "_m_pv_mean"))

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from visitflow.operators.ranking import with_place
 
 OTHERS = "others"
 VISITOR = "full_visitor_id"
@@ -150,8 +150,7 @@ def learn_vocabulary(rows: DataFrame, specs: Sequence[VocabSpec]) -> DataFrame:
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
               .join(spec, "column_name")
               .where(F.col("value").isNotNull() | F.col("count_missing")))
-    w = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc_nulls_first("value"))
-    ranked = (counts.withColumn("code", F.row_number().over(w))
+    ranked = (with_place(counts, ["column_name"], [F.desc("rows"), F.asc_nulls_first("value")], "code")
               .where(F.col("top_k").isNull() | (F.col("code") <= F.col("top_k"))))
     kept = ranked.select("column_name", "value", "rows", "code")
     sizes = (ranked.groupBy("column_name")

@@ -106,6 +106,10 @@ def window_labels(df: DataFrame, revenue: Column, windows=WINDOWS,
 
 
 def attach_label(rows: DataFrame, labels: DataFrame, key: str = "full_visitor_id") -> DataFrame:
-    """Left-join labels on (split, key); visitors without label rows get 0."""
-    return (rows.join(labels, ["split", key], "left")
+    """Left-join labels on (split, key); visitors without label rows get 0.
+
+    Only labels other than 0 take part: these are the few visitors that buy, so that
+    the join can mostly do without moving the rows.
+    """
+    return (rows.join(labels.where("label != 0"), ["split", key], "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0))))

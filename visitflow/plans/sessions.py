@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.calendar import utc_day, utc_hour, weekday_text
 from visitflow.operators import sessions as S
+from visitflow.operators.lookup import freeze
+from visitflow.operators.ranking import group_medians
 from visitflow.operators.windows import window_labels, feature_rows
 from visitflow.plans.common import labelled_window_rows, numeric_export, windows_for
 from visitflow.sources.exports import HISTORY, read_export
@@ -40,10 +42,9 @@ def pageviews_mean_fill(spark: SparkSession, data_dir: str, split: str = "train"
 
 def visitor_median_fill(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     rows = _window(spark, data_dir, split)
-    feats = rows.groupBy("split", VISITOR).agg(F.max("pageviews_raw").alias("pageviews_max"),
-                                               F.avg("pageviews_raw").alias("pageviews_mean"))
-    med = feats.groupBy("split").agg(F.median("pageviews_max").alias("_mx"),
-                                     F.median("pageviews_mean").alias("_mm"))
+    feats = freeze(rows.groupBy("split", VISITOR).agg(F.max("pageviews_raw").alias("pageviews_max"),
+                                                      F.avg("pageviews_raw").alias("pageviews_mean")))
+    med = group_medians(feats, ["split"], ["pageviews_max", "pageviews_mean"]).toDF("split", "_mx", "_mm")
     return (feats.join(F.broadcast(med), "split", "left")
             .select(VISITOR, F.coalesce("pageviews_max", "_mx").alias("pageviews_max"),
                     F.coalesce("pageviews_mean", "_mm").alias("pageviews_mean")))
