@@ -1,5 +1,7 @@
 """Main text of pages written for the tests."""
 
+import time
+
 from visitflow.llm.html_text import extract_text, main_text
 
 LONG = "A sentence of the article that goes on for a while, as sentences do. " * 4
@@ -50,3 +52,11 @@ def test_odd_pages(spark):
     assert got.count() == len(rows) and None not in text.values()
     assert [text[i] for i in (0, 1, 3, 6, 7, 9, 10)] == ["", "", "plain text", "open", "x", "quoted", "deep"]
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
+def test_tags_without_an_end_take_no_time():
+    started = time.monotonic()
+    for piece in ("<a", "<a ", "<script", "<!", "<a \"", "<a '"):
+        main_text(piece * 50_000)
+    main_text("<div>" * 20_000 + "</p>" * 20_000)
+    assert time.monotonic() - started < 20

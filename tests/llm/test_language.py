@@ -20,12 +20,12 @@ def test_unseen_words_use_shorter_grams(spark):
     rows = [("the thing there", "en")] * 5 + [("der schnee schmilzt", "de")] * 5 + [(None, "en"), ("x", None)]
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))
     odd = [(1, "thinner"), (2, "SCHNELL schneller"), (3, None), (4, "123 !?"), (None, "the"), (5, ""),
-           (5, ""), (6, "the " * 50_000), (7, "你好")]
+           (5, ""), (8, "½ ²"), (6, "the " * 50_000), (7, "你好")]
     docs = spark.createDataFrame([(*r, "old") for r in odd], "doc_id long, text string, score string")
     got = [(r.doc_id, r.lang_pred) for r in language.predict(docs, model).collect()]
-    assert sorted(got[:7], key=repr) == sorted(
-        [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (None, "en"), (5, "und"), (5, "und")], key=repr)
-    assert got[7] == (6, "en") and got[8][1] in ("de", "en")
+    assert sorted(got[:8], key=repr) == sorted(
+        [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (None, "en"), (5, "und"), (5, "und"), (8, "und")], key=repr)
+    assert got[8] == (6, "en") and got[9][1] in ("de", "en")
 
 
 def test_nothing_to_learn_from(spark):

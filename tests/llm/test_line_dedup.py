@@ -8,16 +8,29 @@ from visitflow.llm import line_dedup
 
 
 def plain(rows):
-    """(id, text) of each row, in order, without lines of pairs that an earlier place has."""
+    """(id, text) of each row, in order, without stretches of pairs that an earlier place
+    has.  Of an odd number of lines the last one stays, unless three stand together there."""
     seen, out = {}, []
     for doc, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
         lines = (text or "").split("\n")
         told = [i for i, line in enumerate(lines) if line.strip(" \t\r")]
+        stretches, last = [], None
+        for i, (a, b) in enumerate(zip(told, told[1:])):
+            own = (doc, text, i)
+            first = seen.setdefault((lines[a], lines[b]), own)
+            if first == own:
+                last = None
+                continue
+            if last is None:
+                stretches.append([i, i, False])
+            else:
+                together = first == (*last[:2], last[2] + 1)
+                stretches[-1][2] |= together and (i - stretches[-1][0]) % 2 == 1
+            stretches[-1][1], last = i, first
         gone = set()
-        for a, b, end in zip(told, told[1:], [*told[2:], len(lines)]):
-            own = (doc, text, a)
-            if seen.setdefault((lines[a], lines[b]), own) != own:
-                gone |= set(range(a, end))
+        for first, final, together in stretches:
+            end = final + 2 if (final - first) % 2 == 0 or together else final + 1
+            gone |= set(range(told[first], [*told, len(lines)][end]))
         out.append((doc, text if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)))
     return out
 
@@ -40,6 +53,19 @@ def test_passages_shift_with_their_lines(spark):
     assert removed(spark, [passage, "new\nlines\n" + passage, passage]) == [passage, "new\nlines", ""]
 
 
+def test_passages_that_stand_nowhere_else_stay(spark):
+    texts = ["b\nc", "a\nb\nz", "a\nb\nc", "x\nb\nc\na\nb\ny"]
+    assert removed(spark, texts) == [*texts[:2], "c", "x\ny"]
+
+
+def test_columns_with_names_of_helpers(spark):
+    columns = ["doc_id", "text", "_lines", "_removed", "lines", "chunks", "found", "own", "row", "cut"]
+    docs = spark.createDataFrame([(i, "a\nb\nc", *"cdefghij"[:8]) for i in range(2)], columns)
+    got = line_dedup.remove_repeated_chunks(docs)
+    assert got.columns == columns
+    assert sorted(map(tuple, got.collect())) == [(0, "a\nb\nc", *"cdefghij"[:8]), (1, "", *"cdefghij"[:8])]
+
+
 def test_single_lines_stay(spark):
     texts = ["Title\n\none\n\ntwo", "Title\n\nthree\n\nfour", "x\ntwo\r\n\r\n\n\ny\n\n\n", "\n\n\n", "\n\n\n"]
     assert removed(spark, texts) == texts

@@ -74,6 +74,12 @@ def test_clusters_of_fingerprints(spark, monkeypatch):
     assert [root.get(simhash._signed(p), simhash._signed(p)) for p in prints] == want
 
 
+def test_columns_with_names_of_helpers(spark):
+    docs = spark.createDataFrame([(1, "one", "a", "b"), (2, "One", "c", "d"), (1, "one", "a", "b")],
+                                 "doc_id long, text string, repeated string, kept_id string")
+    assert [tuple(r) for r in simhash.keep_one_of_each(docs).collect()] == [(1, "one", "a", "b")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []

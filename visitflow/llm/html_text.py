@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from math import e, log
 
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark.sql.types import StringType
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^<>]*+)>"
+    r"|<[!?/][^<>]*+>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,7 +62,7 @@ class _Page:
         self.doubtful: dict[int, str] = {}
         """Elements that are dropped for a name that may mean something else, and its attribute."""
         self.pieces: list[tuple[int, str]] = []
-        open_elements, at = [0], 0
+        open_elements, at, self.opened = [0], 0, Counter()
         for token in _TOKEN.finditer(source):
             if token.start() > at:
                 self.pieces.append((open_elements[-1], references.unescape(source[at:token.start()])))
@@ -85,13 +86,17 @@ class _Page:
                     self.doubtful[len(self.tags) - 1] = sign
                 if tag not in VOID:
                     open_elements.append(len(self.tags) - 1)
+                    self.opened[tag] += 1
         if at < len(source):
             self.pieces.append((open_elements[-1], references.unescape(source[at:])))
 
     def _close(self, open_elements: list[int], tags: set[str], within: set[str]) -> None:
+        if not any(self.opened[t] for t in tags):
+            return
         for depth in range(len(open_elements) - 1, 0, -1):
             tag = self.tags[open_elements[depth]]
             if tag in tags:
+                self.opened.subtract(self.tags[i] for i in open_elements[depth:])
                 del open_elements[depth:]
                 return
             if tag in within:

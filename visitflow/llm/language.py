@@ -8,16 +8,16 @@ which its words are likeliest.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 GRAM_SIZES = (4, 3, 2, 1)
 TRAIN_ROWS = 5_000
 """About so many training documents are taken of each language, at most."""
@@ -77,7 +77,8 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang",
         F.col(text).alias("text"), F.col(language).alias("language"))
     totals = known.groupBy("language").count()
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * rows / F.col("count")
-    counted = (known.join(totals, "language").where(share).select("text", "language")
+    # There are few languages, so rows are picked where they are, before anything moves.
+    counted = (known.join(F.broadcast(totals), "language").where(share).select("text", "language")
                .mapInArrow(_count_entries, "language string, size int, entry string, n long")
                .groupBy("language", "size", "entry").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("language", "size").orderBy(F.desc("n"), "entry"))

@@ -1,15 +1,17 @@
 """Removal of repeated passages of several lines.
 
-Every line is hashed, and so is known every pair of neighbouring lines.  A
-passage of two lines or more stands somewhere else exactly if all of its pairs
-do, so the lines of pairs that stand further up in the corpus are removed: each
-repeated passage from its first to its last line, whatever surrounds it.  Blank
-lines carry no text; they don't count as neighbours.
+Every line is hashed, and so is known every pair of neighbouring lines.  Where pairs
+stand further up in the corpus, one after the other, they form a repeated stretch,
+whatever surrounds it.  The stretch is cut into chunks of two lines, and one of three
+if the number of lines is odd, each of which stands as a whole in one earlier place.
+If there is no place for the three, the stretch's last line stays: lines that only
+repeat others one by one are text of their own.  Blank lines carry no text; they don't
+count as neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitflow.llm.rows import row_key, same_row
@@ -26,7 +28,7 @@ def _is_blank(line: Column) -> Column:
 
 def line_pairs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``row``, the hashes ``a`` and ``b`` of two neighbouring lines, and where the
-    first one is (``at``) and the next line after both that isn't blank (``end``)."""
+    first and the second one are (``at``, ``next``), and the next line that isn't blank (``end``)."""
     lined = docs.select(row_key(key, text).alias("row"), _lines(text).alias("lines"))
     told = lined.select("row", F.size("lines").alias("n"), F.filter(
         F.transform("lines", lambda x, i: F.when(~_is_blank(x), F.struct(i.alias("at"), F.xxhash64(x).alias("hash")))),
@@ -35,7 +37,7 @@ def line_pairs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     # The outer form keeps the optimizer from testing the arrays ahead of time, which
     # would split the text anew.
     return (told.select("row", F.explode_outer(F.transform("told", lambda t, i: F.struct(
-        t.hash.alias("a"), follower(i).hash.alias("b"), t.at.alias("at"),
+        t.hash.alias("a"), follower(i).hash.alias("b"), t.at.alias("at"), follower(i).at.alias("next"),
         F.coalesce(follower(i + 1).at, F.col("n")).alias("end")))).alias("pair"))
         .select("row", "pair.*").where("b is not null"))
 
@@ -47,36 +49,53 @@ def _mixed_hashes(docs: DataFrame, text: str) -> DataFrame:
             .groupBy("hash").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("hash"))
 
 
+def _repeated_chunks(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``row`` and ``chunks``: the line numbers (from ``start`` to before ``end``) that repeat earlier places."""
+    own, source = F.struct(F.col("row.id").isNull().alias("last"), "row", "at", "next"), F.col("first")
+    before = Window.partitionBy("row").orderBy("at")
+    joined = F.lag("next").over(before) == F.col("at")
+    # the three lines of this pair and the one before stand together in an earlier place, too
+    triple = (F.lag("first.row").over(before) == source.row) & (F.lag("first.next").over(before) == source.at)
+    repeats = (pairs.join(shared, ["a", "b"]).where(own != source).select("row", "at", "next", "end", "first").distinct()
+               .select("row", "at", "next", "end", F.coalesce(joined, F.lit(False)).alias("joined"),
+                       F.coalesce(triple, F.lit(False)).alias("triple"), F.row_number().over(before).alias("i"))
+               .withColumn("start", F.max(F.when(~F.col("joined"), F.col("i"))).over(before)))
+    stretches = repeats.groupBy("row", "start").agg(
+        F.min("at").alias("from"), F.max("end").alias("end"), F.max("next").alias("final"),
+        (F.count(F.lit(1)) % 2 == 1).alias("even"),
+        F.max(F.col("joined") & F.col("triple") & ((F.col("i") - F.col("start")) % 2 == 1)).alias("odd"))
+    return stretches.groupBy("row").agg(F.collect_list(F.struct(
+        F.col("from").alias("start"), F.expr("if(even or odd, end, final)").alias("end"))).alias("chunks"))
+
+
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the passages of two lines or more that occur earlier.
 
     Earlier is a smaller ``key`` (NULL comes last), or the same document further
-    up.  Every line that goes has an earlier copy that stays; blank lines go with
-    the line above them.  Lines that are repeated alone stay, and so do rows: a
-    document that only repeats others is left with an empty text.  A NULL text
-    stays NULL.  Rows with equal key and text are one document, so they don't
-    remove each other's lines.  ``n_chars``, if there is such a column, is counted
-    again.  Lines with the hash of another line (one in billions) are left alone.
+    up.  Blank lines go with the line above them.  Lines that are repeated alone
+    stay, and so do rows: a document that only repeats others is left with an empty
+    text.  A NULL text stays NULL.  Rows with equal key and text are one document, so
+    they don't remove each other's lines.  ``n_chars``, if there is such a column, is
+    counted again.  Lines with the hash of another line (one in billions) are left
+    alone.
     """
-    columns = docs.columns
-    place = F.struct(F.col("row.id").isNull().alias("last"), "row", "at")
+    place = F.struct(F.col("row.id").isNull().alias("last"), "row", "at", "next")
     pairs = line_pairs(docs, key, text)
     mixed = F.broadcast(freeze(_mixed_hashes(docs, text), "mixed-hashes"))
     shared = (pairs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("final"))
               .where("first != final").select("a", "b", "first"))
     for line in ("a", "b"):
         shared = shared.join(mixed, F.col(line) == F.col("hash"), "left_anti")
-    extra = (pairs.join(shared, ["a", "b"]).where(place != F.col("first"))
-             .groupBy("row").agg(F.collect_set(F.struct("at", "end")).alias("spans"))
-             .select(F.col("row").alias("_found"), F.array_distinct(F.flatten(F.transform(
-                 "spans", lambda s: F.sequence(s.at, s.end - 1)))).alias("_removed")))
-    marked = (docs.withColumn("_row", row_key(key, text)).join(extra, same_row("_row", "_found"), "left")
-              .withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(text))))
+    found = _repeated_chunks(pairs, shared).withColumnRenamed("row", "found")
+    marked = (docs.select(F.struct("*").alias("doc"), row_key(key, text).alias("own"))
+              .join(found, same_row("own", "found"), "left")
+              .withColumn("lines", F.when(F.col("chunks").isNotNull(), _lines(f"doc.{text}"))))
     # Numbers of lines are subtracted as sets, which takes time in proportion to the lines.
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_removed"))
-    cut = marked.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(
-        F.concat_ws("\n", F.transform(kept, lambda i: F.get("_lines", i)))))
-    if "n_chars" in columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(
-            F.length(text).cast(docs.schema["n_chars"].dataType)))
-    return cut.select(*columns)
+    removed = F.flatten(F.transform("chunks", lambda c: F.sequence(c.start, c.end - 1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    cut = marked.withColumn("cut", F.when(F.col("chunks").isNotNull(), F.concat_ws(
+        "\n", F.transform(kept, lambda i: F.get("lines", i)))))
+    changed = {text: F.col("cut"), "n_chars": F.length("cut")}
+    return cut.select(*(F.when(F.col("chunks").isNull(), F.col("doc").getField(c)).otherwise(
+        changed[c].cast(docs.schema[c].dataType)).alias(c) if c in changed else F.col("doc").getField(c).alias(c)
+        for c in docs.columns))

@@ -157,6 +157,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFr
     found = near_duplicates(docs, shingle, bits)
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy(F.col("doc_id").alias("kept_id")).agg((F.count(F.lit(1)) > 1).alias("repeated")))
-    rows = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id)).select(docs["*"], "repeated")
-    return (rows.where("not repeated").drop("repeated").union(
-        rows.where("repeated").drop("repeated").dropDuplicates(["doc_id", "text"])))
+    rows = docs.select(F.struct("*").alias("row")).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")))
+    return rows.where("not repeated").select("row.*").union(
+        rows.where("repeated").select("row.*").dropDuplicates(["doc_id", "text"]))
