@@ -8,16 +8,16 @@ which its words are likeliest.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = regex.compile(r"\p{L}+")
+WORD = re.compile(r"[^\W\d_]+")
 GRAM_SIZES = (4, 3, 2, 1)
 TRAIN_ROWS = 5_000
 """About so many training documents are taken of each language, at most."""
@@ -124,7 +124,8 @@ class _Predictor:
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         words = WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # number signs such as ½ are part of words, but no letters
+        if not self.model.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         if len(self.rows) > CACHED_WORDS:
             self.rows = {}

@@ -28,7 +28,7 @@ MIN_COUNT = 3
 MARGIN = 2
 """A spelling is a variant of a near one that occurs so many times as often."""
 WORD = re.compile(r"[A-Za-zÀ-ÿ]+")
-_LOWER = {c: c + 32 for c in range(65, 91)}
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _COUNTED = 500_000
 """Different words that a task counts before it passes them on."""
 _NAMED = 3
@@ -41,11 +41,12 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
         counts: Counter = Counter()
 
         def told():
-            return pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())},
+            words = "\n".join(counts).encode().translate(_LOWER).decode().split("\n") if counts else []
+            return pa.RecordBatch.from_pydict({"word": words, "n": list(counts.values())},
                                               pa.schema([("word", pa.string()), ("n", pa.int64())]))
         for batch in batches:
             for value in batch.column(0):
-                counts.update(WORD.findall((value.as_py() or "").translate(_LOWER)))
+                counts.update(WORD.findall(value.as_py() or ""))
                 if len(counts) > _COUNTED:
                     yield told()
                     counts.clear()
