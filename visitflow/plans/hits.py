@@ -50,13 +50,20 @@ def hit_window_rows(spark: SparkSession, data_dir: str, split: str | None = "tra
     return attach_label(feature_rows(base, wins), labels)
 
 
+def stored_hit_rows(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
+    """Window rows with typed first-hit columns, stored once: what reads them more than
+    once doesn't decode the hit lists again."""
+    return freeze(hit_window_rows(spark, data_dir, split).drop("hits", "hit", "custom_dimensions", "dimensions"),
+                  "hit-rows")
+
+
 def product_list_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_first_hit(read_export(spark, data_dir, HISTORY))
     return rows.select("session_id", *product_list_features(F.col("hit")))
 
 
 def hit_prev_ratios(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    rows = with_hit_prev_ratios(hit_window_rows(spark, data_dir, split))
+    rows = with_hit_prev_ratios(stored_hit_rows(spark, data_dir, split))
     return rows.select("session_id", VISITOR, "hit_number_ratio", "product_len_ratio",
                        "max_price_ratio")
 
@@ -71,7 +78,7 @@ HIT_AGGREGATE_COLUMNS = [
 
 
 def hit_aggregates(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    rows = with_hit_prev_ratios(hit_window_rows(spark, data_dir, split))
+    rows = with_hit_prev_ratios(stored_hit_rows(spark, data_dir, split))
     return visitor_hit_numeric(rows).select(VISITOR, *HIT_AGGREGATE_COLUMNS)
 
 
@@ -88,14 +95,14 @@ def hit_vocabulary(train_rows: DataFrame, overrides: DataFrame | None) -> DataFr
 
 def hit_category_encode(spark: SparkSession, data_dir: str, column: str = "page_hostname",
                         split: str = "train") -> DataFrame:
-    train = freeze(hit_window_rows(spark, data_dir, "train"))
+    train = stored_hit_rows(spark, data_dir, "train")
     spec = [s for s in V.HIT_VOCAB if s.column == column]
     vocab = freeze(V.learn_vocabulary(train, spec))
     collapsed = V.collapse(train, [column], vocab)
     first = V.first_values(collapsed, [column], ORDER)
     enc = V.category_encodings(first, [column], vocab)
     enc = freeze(V.apply_overrides(enc, read_table(spark, data_dir, "value_overrides"), "hits"))
-    rows = train if split == "train" else hit_window_rows(spark, data_dir, split)
+    rows = train if split == "train" else stored_hit_rows(spark, data_dir, split)
     # the first row's value as it is (NULL kept), then collapsed and encoded
     first_rows = rows.groupBy(VISITOR).agg(
         F.min_by(F.col(column), F.struct(*[F.col(c) for c in ORDER])).alias(column))

@@ -44,8 +44,13 @@ def _batch_writer(store_dir: str):
         rows = (batch.withColumn("row_key", row_key()).withColumn("loaded_day", day)
                 .dropDuplicates(["row_key"]))
         if _exists(spark, store_dir):
+            # Only the folders of the batch's own days are read; a missing day is a folder, too.
+            first, last = batch.select(day.alias("day")).agg(F.min("day"), F.max("day")).first()
+            same_days = F.col("loaded_day").isNull()
+            if first is not None:
+                same_days = same_days | F.col("loaded_day").between(first, last)
             stored = (spark.read.schema("row_key string, loaded_day long, batch long").parquet(store_dir)
-                      .where(F.col("batch") != batch_id).drop("batch"))
+                      .where(same_days & (F.col("batch") != batch_id)).drop("batch"))
             rows = rows.join(stored, (rows.row_key == stored.row_key)
                              & rows.loaded_day.eqNullSafe(stored.loaded_day), "left_anti")
         rows.write.mode("overwrite").partitionBy("loaded_day").parquet(
