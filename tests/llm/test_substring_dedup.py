@@ -49,3 +49,18 @@ def test_removal(spark):
     assert (sorted(((r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in got), key=repr)
             == sorted(plain(rows), key=repr))
     assert sd.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_repeated_starts():
+    """Parts of a piece that different other pieces share, in any order."""
+    rng = random.Random(3)
+    for _ in range(40):
+        passages = [bytes(rng.choices(b"ab\0", k=60)) for _ in range(3)]
+        pieces = [b"".join(rng.sample(passages, 2))[rng.randrange(9):] + bytes([i]) for i in range(8)]
+        ids = [rng.randrange(6) for _ in pieces]
+        first = {}
+        for i, piece in zip(ids, pieces):
+            for at in range(len(piece) - 49):
+                first[piece[at:at + 50]] = min(i, first.get(piece[at:at + 50], i))
+        assert [list(x) for x in sd.repeated_starts(ids, pieces)] == [
+            [at for at in range(len(p) - 49) if first[p[at:at + 50]] < i] for i, p in zip(ids, pieces)]

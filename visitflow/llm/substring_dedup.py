@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitflow.llm.rows import row_key, same_row
 from visitflow.operators.lookup import freeze
 
 LENGTH = 50
@@ -49,6 +48,18 @@ def suffix_array(text: list[int]) -> list[int]:
         lists[g].append(i)
     below, above = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
     prefix, smaller, descending = [1] * n, list(range(n)), []
+
+    def group_above(old: int) -> int:
+        """A new group, next after ``old`` in order."""
+        new, upper = len(lists), above[old]
+        lists.append([])
+        below.append(old)
+        above.append(upper)
+        if upper < new:
+            below[upper] = new
+        above[old] = new
+        return new
+
     current = len(symbols) - 1
     while current >= 0:
         own = [i for i in lists[current] if group[i] == current]
@@ -66,35 +77,37 @@ def suffix_array(text: list[int]) -> list[int]:
                 if j >= 0:
                     follows[j] = follows.get(j, 0) + 1
             size = prefix[own[0]]
-            for times in sorted(set(follows.values()), reverse=True):
-                moved: dict[int, int] = {}
-                for p, found in follows.items():
-                    if found == times:
-                        old = group[p]
-                        if old not in moved:
-                            moved[old] = new = len(lists)
-                            lists.append([])
-                            below.append(old)
-                            above.append(above[old])
-                            if above[old] < len(below) and above[old] != new:
-                                below[above[old]] = new
-                            above[old] = new
-                        group[p] = moved[old]
-                        lists[moved[old]].append(p)
-                        prefix[p] += times * size
+            if len(follows) == 1:
+                (p, times), = follows.items()
+                group[p] = new = group_above(group[p])
+                lists[new].append(p)
+                prefix[p] += times * size
+            else:
+                for times in sorted(set(follows.values()), reverse=True):
+                    moved: dict[int, int] = {}
+                    for p, found in follows.items():
+                        if found == times:
+                            old = group[p]
+                            if old not in moved:
+                                moved[old] = group_above(old)
+                            group[p] = moved[old]
+                            lists[moved[old]].append(p)
+                            prefix[p] += times * size
         current = below[current]
     free, at = {}, 0
     for own in reversed(descending):
         free[group[own[0]]] = at
         at += len(own)
-    waiting: dict[int, list[int]] = {}
-    for i, size in enumerate(prefix):
-        waiting.setdefault(i + size, []).append(i)
+    ends = np.arange(n) + np.array(prefix, int)
+    waiting = np.argsort(ends, kind="stable").tolist()  # what comes into order after the suffix at its end
+    cuts = np.searchsorted(ends[waiting], np.arange(n + 2)).tolist()
     order = [0] * n
     for place in range(-1, n):
-        for i in waiting.get(n if place < 0 else order[place], ()):
-            order[free[group[i]]] = i
-            free[group[i]] += 1
+        end = n if place < 0 else order[place]
+        for i in waiting[cuts[end]:cuts[end + 1]]:
+            own_group = group[i]
+            order[free[own_group]] = i
+            free[own_group] += 1
     return order
 
 
@@ -141,23 +154,75 @@ def _find_anchors(batches):
                 "place": pa.array((starts * 64 + offsets) * 128 + sizes)})
 
 
-def repeated_starts(ids: list[int], pieces: list[bytes]) -> list[np.ndarray]:
-    """For each piece, where strings start that a piece with a smaller id has too."""
-    data = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 1, 0) for p in pieces])
+def _rolling_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the LENGTH symbols from each position on; 0 where fewer are left."""
+    power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), b)]), dtype=np.uint64)
+                      for b in (_BASE, _INVERSE))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data + 1).astype(np.uint64) * power[:-1], dtype=np.uint64)])
+    n = max(len(data) - LENGTH + 1, 0)
+    hashes = np.zeros(len(data), np.uint64)
+    hashes[:n] = _mixed((sums[LENGTH:] - sums[:n]) * inverse[:n])
+    return hashes
+
+
+def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All pieces as symbols with a 0 after each, where each starts, and their sizes with the 0."""
+    text = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.int16) + 1
     sizes = np.array([len(p) + 1 for p in pieces])
     first = np.cumsum(sizes) - sizes
-    room = np.repeat(first + sizes - 1, sizes) - np.arange(len(data))
+    text[first + sizes - 1] = 0
+    return text, first, sizes
+
+
+def _room(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Symbols from each position to the end of its piece."""
+    return np.repeat(first + sizes - 1, sizes) - np.arange(int(sizes.sum()))
+
+
+def _least_ids(ids: np.ndarray, pieces: list[bytes]) -> list[np.ndarray]:
+    """For each piece and start in it, the smallest id of the pieces with that string.
+
+    Suffixes with a string in common are neighbours in the suffix array.
+    """
+    data, first, sizes = _joined(pieces)
     order = np.array(suffix_array(data.tolist()))
-    order = order[room[order] >= LENGTH]
-    if not len(order):
-        return [order for _ in pieces]
+    order = order[_room(first, sizes)[order] >= LENGTH]
     windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
     new = np.concatenate([[True], (windows[order[1:]] != windows[order[:-1]]).any(axis=1)])
-    owner = np.repeat(np.array(ids), sizes)[order]
-    least = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
-    found = np.sort(order[owner > least])
-    cuts = np.searchsorted(found, np.append(first, len(data)))
-    return [found[a:b] - f for a, b, f in zip(cuts, cuts[1:], first)]
+    least = np.zeros(len(data), np.int64)
+    least[order] = np.minimum.reduceat(np.repeat(ids, sizes)[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return [least[a:a + n - LENGTH] for a, n in zip(first, sizes)]
+
+
+def repeated_starts(ids: list[int], pieces: list[bytes]) -> list[np.ndarray]:
+    """For each piece, where strings start that a piece with a smaller id has too.
+
+    Hashes tell which parts of the pieces can be repeated.  Each different part
+    is sorted once, however many pieces have it.
+    """
+    data, first, sizes = _joined(pieces)
+    own = np.repeat(np.array(ids, np.int64), sizes)
+    valid = np.flatnonzero(_room(first, sizes) >= LENGTH)
+    found: list[list[np.ndarray]] = [[] for _ in pieces]
+    if len(valid):
+        hashes = _rolling_hashes(data)[valid]
+        order = np.argsort(hashes, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+        ordered = own[valid[order]]
+        differs = np.minimum.reduceat(ordered, starts) != np.maximum.reduceat(ordered, starts)
+        shared = np.zeros(len(data) + 1, np.int8)
+        shared[valid[order]] = np.repeat(differs, np.diff(np.append(starts, len(order))))
+        edges = np.flatnonzero(np.diff(shared, prepend=0))
+        parts: dict[bytes, list[tuple[int, int]]] = {}
+        for a, b, piece in zip(edges[::2], edges[1::2], np.searchsorted(first, edges[::2], "right") - 1):
+            at = int(a - first[piece])
+            parts.setdefault(pieces[piece][at:at + int(b - a) + LENGTH - 1], []).append((int(piece), at))
+        if parts:
+            owners = np.array([min(ids[piece] for piece, _ in places) for places in parts.values()], np.int64)
+            for least, places in zip(_least_ids(owners, list(parts)), parts.values()):
+                for piece, at in places:
+                    found[piece].append(np.flatnonzero(least < ids[piece]) + at)
+    return [np.sort(np.concatenate(f)) if f else np.empty(0, np.int64) for f in found]
 
 
 def comparable(rows: list[dict]) -> list[dict]:
@@ -182,10 +247,9 @@ def _sort_surroundings(batches):
     def repeated(rows):
         out = []
         for row, starts in zip(rows, repeated_starts([r["id"] for r in rows], [r["piece"] for r in rows])):
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                if len(run):
-                    out.append({"id": row["id"], "text_hash": row["text_hash"],
-                                "start": row["start"] + int(run[0]), "size": len(run) + LENGTH - 1})
+            for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else ():
+                out.append({"id": row["id"], "text_hash": row["text_hash"],
+                            "start": row["start"] + int(run[0]), "size": len(run) + LENGTH - 1})
         return pa.RecordBatch.from_pylist(out, pa.schema([(n, pa.int64()) for n in ("id", "text_hash", "start", "size")]))
 
     rows, size = [], 0
@@ -200,12 +264,20 @@ def _sort_surroundings(batches):
         yield repeated(rows)
 
 
+def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """What both joins read of the documents; being the same, it is shuffled once."""
+    return docs.select(F.col(key).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("text"))
+
+
+def _same_text():
+    return (F.col("text_hash") == F.col("at.text_hash")) & F.col("id").eqNullSafe(F.col("at.id"))
+
+
 def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``row`` and ``stretches`` (start and size in bytes; they may overlap) of
+    """``at`` (id and text hash) and ``stretches`` (start and size in bytes; they may overlap) of
     documents with strings that a document with a smaller ``key`` has too."""
-    own = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(
-        row_key(key, text).alias("row"), F.col(text).alias("text"))
-    found = own.select("row.id", "row.text_hash", "text").mapInArrow(
+    own = _rows(docs, key, text)
+    found = own.where("id is not null and text is not null").mapInArrow(
         _find_anchors, "id long, text_hash long, anchor long, around long, place long")
     same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     shared = freeze(
@@ -218,26 +290,29 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
     whole = shared.where("id > first").select("id", "text_hash", *place)
     open_places = (shared.where("id = first").select(F.struct("id", "text_hash").alias("at"), "anchor", *place, offset)
                    .groupBy("at").agg(F.collect_list(F.struct("anchor", "start", "size", "offset")).alias("places")))
-    parts = (own.distinct().join(open_places, same_row("row", "at")).select("row", "text", F.explode("places").alias("p"))
-             .select("row.id", "row.text_hash", "p.anchor", "p.start", "p.offset", F.substring(
+    parts = (own.join(open_places, _same_text()).select("id", "text_hash", "text", F.explode("places").alias("p"))
+             .select("id", "text_hash", "p.anchor", "p.start", "p.offset", F.substring(
                  F.col("text").cast("binary"), (F.col("p.start") + 1).cast("int"), F.col("p.size").cast("int")).alias("piece")))
     partly = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_surroundings, "id long, text_hash long, start long, size long")
-    return (whole.unionByName(partly).groupBy(F.struct("id", "text_hash").alias("row"))
-            .agg(F.collect_list(F.struct("start", "size")).alias("stretches")))
+    return (whole.unionByName(partly).groupBy(F.struct("id", "text_hash").alias("at"))
+            .agg(F.collect_set(F.struct("start", "size")).alias("stretches")))
 
 
 def _cut(key: str):
     def run(batches):
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, stretches in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            found = batch.column(2)
+            places = found.flatten()
+            starts, ends = (np.asarray(places.field(i)) for i in (0, 1))
+            ends = starts + ends
+            counts = np.asarray(found.value_lengths().fill_null(0))
+            last = np.cumsum(counts)
+            for text, a, b in zip(batch.column(1).to_pylist(), last - counts, last):
                 data = np.frombuffer((text or "").encode(), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int32)
-                for s in stretches or ():
-                    edges[s["start"]] += 1
-                    edges[s["start"] + s["size"]] -= 1
-                gone = np.cumsum(edges)[:-1] > 0
+                n = len(data) + 1
+                gone = np.cumsum(np.bincount(starts[a:b], minlength=n) - np.bincount(ends[a:b], minlength=n))[:-1] > 0
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -255,7 +330,6 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     document.  A NULL text is empty.  Rows without a key neither lose bytes nor
     cost others any; rows with equal key and text fare alike.
     """
-    found = repeated_stretches(docs, key, text).withColumnRenamed("row", "at")
-    rows = docs.select(F.col(key), F.col(text), row_key(key, text).alias("row")).join(
-        found, same_row("row", "at"), "left").select(key, text, "stretches")
-    return rows.mapInArrow(_cut(key), f"`{key}` long, kept binary, n_removed long, n_spans long")
+    rows = _rows(docs, key, text).join(repeated_stretches(docs, key, text), _same_text(), "left")
+    return rows.select(F.col("id").alias(key), "text", "stretches").mapInArrow(
+        _cut(key), f"`{key}` long, kept binary, n_removed long, n_spans long")
