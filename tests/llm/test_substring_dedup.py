@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from visitflow.llm import substring_dedup as sd
 
 
@@ -64,3 +66,20 @@ def test_repeated_starts():
                 first[piece[at:at + 50]] = min(i, first.get(piece[at:at + 50], i))
         assert [list(x) for x in sd.repeated_starts(ids, pieces)] == [
             [at for at in range(len(p) - 49) if first[p[at:at + 50]] < i] for i, p in zip(ids, pieces)]
+
+
+def test_anchors_that_matter_in_any_batches():
+    rng = random.Random(4)
+    for _ in range(200):
+        rows = sorted((rng.randrange(4), rng.randrange(3), rng.randrange(3), n) for n in range(rng.randrange(1, 25)))
+        table = pa.table({"id": [r[2] for r in rows], "text_hash": [0] * len(rows), "anchor": [r[0] for r in rows],
+                          "around": [r[1] for r in rows], "place": [r[3] for r in rows]})
+        got = [(r["place"], r["repeated"]) for b in sd._keep_shared(table.to_batches(rng.choice([1, 2, 5, 99])))
+               for r in b.to_pylist()]
+        want = []
+        for anchor, around, key, place in rows:
+            same = [r for r in rows if r[0] == anchor]
+            repeated = key > min(r[2] for r in same if r[1] == around)
+            if repeated or len({r[1] for r in same}) > 1 < len({r[2] for r in same}):
+                want.append((place, repeated))
+        assert sorted(got) == sorted(want)

@@ -20,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.operators.lookup import freeze
@@ -29,7 +29,9 @@ LENGTH = 50
 ANCHOR = 16
 SIDE = (LENGTH - ANCHOR) // 2
 """Bytes that every string has left or right of its anchor, or more."""
-SORTED_BYTES = 200_000
+BLOCK_BYTES = 500_000
+"""Texts are searched for anchors together up to about this size."""
+SORTED_BYTES = 50_000
 """Surroundings are sorted together up to about this size; those of one anchor always are."""
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -116,12 +118,14 @@ def _mixed(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(32))
 
 
-def anchors(data: np.ndarray, power: np.ndarray, inverse: np.ndarray):
+def anchors(data: np.ndarray, first: np.ndarray, sizes: np.ndarray, power: np.ndarray, inverse: np.ndarray):
     """Hash of each anchor, hash of its surroundings, their start and size, and
     where in them the anchor stands.
 
     The surroundings are all strings of LENGTH bytes that pick this anchor.
+    ``data`` holds texts that start at ``first``; no string leaves its text.
     """
+    n = len(data) - LENGTH + 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[:len(data)], dtype=np.uint64)])
     runs = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(data) - ANCHOR + 1])
     least, span, width = (runs & _HIGH) | np.arange(len(runs), dtype=np.uint64), 1, LENGTH - ANCHOR + 1
@@ -129,8 +133,12 @@ def anchors(data: np.ndarray, power: np.ndarray, inverse: np.ndarray):
         step = min(span, width - span)
         least, span = np.minimum(least[:-step], least[step:]), span + step
     picked = (least & ~_HIGH).astype(np.int64)
-    starts = np.flatnonzero(np.diff(picked, prepend=-1))
-    ends = np.append(starts[1:], len(picked)) + LENGTH - 1
+    for end in first + sizes:
+        picked[max(end - LENGTH + 1, 0):end] = -1
+    starts = np.flatnonzero(np.diff(picked, prepend=-2))
+    ends = np.append(starts[1:], n) + LENGTH - 1
+    inside = picked[starts] >= 0
+    starts, ends = starts[inside], ends[inside]
     offsets = picked[starts] - starts
     around = _mixed((sums[ends] - sums[starts]) * inverse[starts] + offsets.astype(np.uint64))
     return runs[picked[starts]], around, starts, ends - starts, offsets
@@ -138,20 +146,76 @@ def anchors(data: np.ndarray, power: np.ndarray, inverse: np.ndarray):
 
 def _find_anchors(batches):
     power = inverse = np.ones(1, np.uint64)
+
+    def found(rows):
+        nonlocal power, inverse
+        data = np.frombuffer(b"".join(text for *_, text in rows), np.uint8)
+        if len(power) < len(data):
+            power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), b)]), dtype=np.uint64)
+                              for b in (_BASE, _INVERSE))
+        sizes = np.array([len(text) for *_, text in rows])
+        first = np.cumsum(sizes) - sizes
+        anchor, around, starts, spans, offsets = anchors(data, first, sizes, power, inverse)
+        row = np.searchsorted(first, starts, "right") - 1
+        ids, hashes = (np.array([r[i] for r in rows], np.int64)[row] for i in (0, 1))
+        return pa.RecordBatch.from_pydict({
+            "id": ids, "text_hash": hashes, "anchor": anchor.view(np.int64), "around": around.view(np.int64),
+            "place": ((starts - first[row]) * 64 + offsets) * 128 + spans})
+
+    rows, size = [], 0
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2).cast(pa.binary()).to_pylist()):
+            if len(row[2]) >= LENGTH:
+                rows.append(row)
+                size += len(row[2])
+            if size >= BLOCK_BYTES:
+                yield found(rows)
+                rows, size = [], 0
+    if rows:
+        yield found(rows)
+
+
+def _keep_shared(batches):
+    """Anchors, sorted with their surroundings and ids, to those that matter.
+
+    ``repeated`` places have the surroundings of an earlier document.  Of the
+    others, those stay whose anchor another document has, and which isn't always
+    surrounded alike.  Rows wait until that is known; these are of one document.
+    """
+    anchor = around = first = None
+    ids, arounds, waiting = (0, 0), (0, 0), []
     for batch in batches:
-        for row in batch.to_pylist():
-            data = np.frombuffer(row["text"].encode(), np.uint8)
-            if len(data) < LENGTH:
-                continue
-            if len(power) < len(data):
-                power, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * len(data), b)]), dtype=np.uint64)
-                                  for b in (_BASE, _INVERSE))
-            anchor, around, starts, sizes, offsets = anchors(data, power, inverse)
-            n = len(starts)
-            yield pa.RecordBatch.from_pydict({
-                "id": pa.array(np.full(n, row["id"])), "text_hash": pa.array(np.full(n, row["text_hash"])),
-                "anchor": pa.array(anchor.view(np.int64)), "around": pa.array(around.view(np.int64)),
-                "place": pa.array((starts * 64 + offsets) * 128 + sizes)})
+        if not batch.num_rows:
+            continue
+        own, a, r = (np.asarray(batch.column(n)) for n in ("id", "anchor", "around"))
+        new = np.diff(a, prepend=a[:1]) != 0
+        new[0] = a[0] != anchor
+        other = new | (np.diff(r, prepend=r[:1]) != 0)
+        other[0] |= r[0] != around
+        run = np.maximum.accumulate(np.where(other, np.arange(len(a)), -1))
+        firsts = np.where(run < 0, own[0] if first is None else first, own[run])
+        cuts = np.flatnonzero(new)
+        if not new[0]:
+            cuts = np.append(0, cuts)
+        low, high = np.minimum.reduceat(own, cuts), np.maximum.reduceat(own, cuts)
+        near, far = np.minimum.reduceat(r, cuts), np.maximum.reduceat(r, cuts)
+        if not new[0]:
+            low[0], high[0] = min(low[0], ids[0]), max(high[0], ids[1])
+            near[0], far[0] = min(near[0], arounds[0]), max(far[0], arounds[1])
+        matters = (low != high) & (near != far)
+        repeated = own > firsts
+        stays = repeated | np.repeat(matters, np.diff(np.append(cuts, len(a))))
+        batch = batch.drop_columns("around").append_column("repeated", pa.array(repeated))
+        if not new[0] and matters[0]:
+            yield from waiting
+        if new[0] or matters[0] or len(cuts) > 1:
+            waiting = []
+        yield batch.filter(pa.array(stays))
+        if not matters[-1]:
+            last = batch.slice(int(cuts[-1]))
+            waiting.append(last.filter(pa.array(~repeated[cuts[-1]:])))
+        anchor, around, first = a[-1], r[-1], firsts[-1]
+        ids, arounds = (low[-1], high[-1]), (near[-1], far[-1])
 
 
 def _rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -279,16 +343,12 @@ def repeated_stretches(docs: DataFrame, key: str = "doc_id", text: str = "text")
     own = _rows(docs, key, text)
     found = own.where("id is not null and text is not null").mapInArrow(
         _find_anchors, "id long, text_hash long, anchor long, around long, place long")
-    same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    shared = freeze(
-        found.withColumn("first", F.min("id").over(equal))
-        .withColumn("differs", F.min("around").over(same) != F.max("around").over(same))
-        .withColumn("shared", F.min("id").over(same) != F.max("id").over(same))
-        .where("shared and (differs or id > first)").drop("shared", "around"), "shared-anchors")
+    shared = freeze(found.repartition("anchor").sortWithinPartitions("anchor", "around", "id").mapInArrow(
+        _keep_shared, "id long, text_hash long, anchor long, place long, repeated boolean"), "shared-anchors")
     place = [F.shiftright("place", 13).alias("start"), (F.col("place") % 128).alias("size")]
     offset = (F.shiftright("place", 7) % 64).alias("offset")
-    whole = shared.where("id > first").select("id", "text_hash", *place)
-    open_places = (shared.where("id = first").select(F.struct("id", "text_hash").alias("at"), "anchor", *place, offset)
+    whole = shared.where("repeated").select("id", "text_hash", *place)
+    open_places = (shared.where("not repeated").select(F.struct("id", "text_hash").alias("at"), "anchor", *place, offset)
                    .groupBy("at").agg(F.collect_list(F.struct("anchor", "start", "size", "offset")).alias("places")))
     parts = (own.join(open_places, _same_text()).select("id", "text_hash", "text", F.explode("places").alias("p"))
              .select("id", "text_hash", "p.anchor", "p.start", "p.offset", F.substring(
