@@ -3,10 +3,14 @@
 ``custom_dimensions`` is a list of small dicts of text; the JVM JSON reader
 decodes it with single quotes allowed, and only rows it cannot read exactly
 go through Python.  ``hits`` holds ``True``/``None`` tokens everywhere, so it
-is decoded by one Arrow-batched Python function that returns just the
-element count and the first hit re-encoded as JSON; the JVM then reads that
-JSON with a declared schema.  That function is the only Python code on the
-ingest path and runs once per staged export.
+is decoded by one Python function that returns just the element count and the
+first hit re-encoded as JSON; the JVM then reads that JSON with a declared
+schema.  That function is the only Python code on the ingest path and runs once
+per staged export.
+
+Hit lists are long texts.  They go to Python some rows at a time rather than in
+Arrow batches of thousands, so that its memory doesn't depend on how many rows a
+task has.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ import ast
 import json
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,7 +77,37 @@ _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacte
 _PY_ONLY_ESCAPES = r"\\[xUN0-7abfv]"
 
 
+def _refuse(name):
+    raise ValueError(name)
+
+
+def _as_json(text: str) -> str | None:
+    """A literal without escapes, written as JSON; None where the two may differ in meaning.
+
+    Between texts in double quotes there must be whole texts in single quotes only.
+    """
+    pieces = text.split('"')
+    if "\\" in text or "\0" in text or any(x.count("'") % 2 for x in pieces[::2]):
+        return None
+    parts = "\0".join(pieces[::2]).split("'")
+    bare = '"'.join(parts[::2])
+    if "true" in bare or "false" in bare or "null" in bare:
+        return None
+    parts[::2] = bare.replace("True", "true").replace("False", "false").replace("None", "null").split('"')
+    pieces[::2] = '"'.join(parts).split("\0")
+    return '"'.join(pieces)
+
+
 def _literal(text):
+    """The value of a Python literal, None if it isn't one.
+
+    Most texts mean the same as JSON once quotes and names are changed, and are read
+    many times faster that way; all others are left to Python's own reader.
+    """
+    try:
+        return json.loads(_as_json(text), parse_constant=_refuse)
+    except (ValueError, TypeError, RecursionError):
+        pass
     try:
         return ast.literal_eval(text)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
@@ -87,10 +120,10 @@ def _to_json(value) -> str | None:
     return json.dumps(value, default=str, ensure_ascii=False)
 
 
-@F.pandas_udf(T.StringType())
-def literal_to_json(texts: pd.Series) -> pd.Series:
+@F.udf(T.StringType(), useArrow=False)
+def literal_to_json(text: str | None) -> str | None:
     """Python literal text -> JSON text (NULL when not a literal)."""
-    return texts.map(lambda t: None if t is None else _to_json(_literal(t)))
+    return None if text is None else _to_json(_literal(text))
 
 
 HEAD_SCHEMA = T.StructType([
@@ -99,25 +132,13 @@ HEAD_SCHEMA = T.StructType([
 ])
 
 
-def _head(text):
-    if text is None:
-        return None, None
-    value = _literal(text)
+@F.udf(HEAD_SCHEMA, useArrow=False)
+def literal_list_head(text: str | None) -> tuple[int | None, str | None]:
+    """Python literal list -> (element count, first element as JSON)."""
+    value = None if text is None else _literal(text)
     if not isinstance(value, (list, tuple)):
         return None, None
-    if len(value) == 0:
-        return 0, None
-    return len(value), _to_json(value[0])
-
-
-@F.pandas_udf(HEAD_SCHEMA)
-def literal_list_head(texts: pd.Series) -> pd.DataFrame:
-    """Python literal list -> (element count, first element as JSON)."""
-    pairs = [_head(t) for t in texts]
-    return pd.DataFrame({
-        "count": pd.array([p[0] for p in pairs], dtype="Int32"),
-        "first": [p[1] for p in pairs],
-    })
+    return len(value), _to_json(value[0]) if value else None
 
 
 def decode_literal_list(c: Column, schema: T.ArrayType) -> Column:
