@@ -110,3 +110,8 @@ def test_gate_sets_broken_rows_aside(spark, sf_dir, tmp_path):
     report = {(r.export, r.rule): (r["rows"], r.failed) for r in gate.export_quality_gate(spark, str(tmp_path)).collect()}
     assert report["history", "any"] == (12, 10) and report["scoring", "any"] == (0, 0)
     assert report["history", "numbers"] == (12, 3)
+
+
+def test_gate_does_not_gather_long_texts_in_arrow_batches(spark, sf_dir):
+    plan = read_exports(spark, sf_dir).select(gate.broken_rules())._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan

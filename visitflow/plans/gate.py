@@ -7,7 +7,6 @@ import math
 import re
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,19 +47,15 @@ def _is_list_of_objects(text: str | None) -> bool:
     return isinstance(value, list) and all(isinstance(v, dict) for v in value)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _broken_content(totals: pd.Series, device: pd.Series, geo_network: pd.Series, traffic_source: pd.Series,
-                    hits: pd.Series, custom_dimensions: pd.Series) -> pd.Series:
-    def broken(total, *others):
-        fields, lists = _json_object(total), others[3:]
-        checks = {
-            "json": fields is not None and all(_json_object(x) is not None for x in others[:3]),
-            "lists": all(map(_is_list_of_objects, lists)),
-            "numbers": all(fields.get(n) is None or _is_number(fields[n]) for n in NUMBERS) if fields else True}
-        return [rule for rule, holds in checks.items() if not holds]
-
-    return pd.Series([broken(*row) for row in zip(
-        totals, device, geo_network, traffic_source, hits, custom_dimensions)], dtype=object)
+@F.udf(ArrayType(StringType()), useArrow=False)
+def _broken_content(totals: str | None, device: str | None, geo_network: str | None, traffic_source: str | None,
+                    hits: str | None, custom_dimensions: str | None) -> list[str]:
+    fields = _json_object(totals)
+    checks = {
+        "json": fields is not None and all(_json_object(x) is not None for x in (device, geo_network, traffic_source)),
+        "lists": all(map(_is_list_of_objects, (hits, custom_dimensions))),
+        "numbers": all(fields.get(n) is None or _is_number(fields[n]) for n in NUMBERS) if fields else True}
+    return [rule for rule, holds in checks.items() if not holds]
 
 
 def broken_rules() -> Column:
