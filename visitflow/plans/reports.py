@@ -17,7 +17,7 @@ from visitflow.functions.calendar import micros_day
 from visitflow.functions.numeric import to_number
 from visitflow.functions.text import clean_text
 from visitflow.sources.exports import (EXPORT_COLUMNS, HISTORY, TOTALS_SCHEMA, read_export,
-                                       read_exports)
+                                       read_exports, row_key)
 
 VISITOR = "full_visitor_id"
 MICRO = 1_000_000.0
@@ -83,11 +83,11 @@ def landing_pages(df: DataFrame, top: int = 20) -> DataFrame:
 
 def top_landing_pages(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     from visitflow.operators.hits import with_first_hit
-    df = _distinct_rows(read_export(spark, data_dir, HISTORY))
-    rows = with_first_hit(df).where(F.col("hit").isNotNull()).select(
-        clean_text(F.col("hit").getField("page").getField("pagePath")).alias("landing_path"),
+    # Copies are told by a hash, so that no hit list is shuffled
+    rows = with_first_hit(read_export(spark, data_dir, HISTORY)).where(F.col("hit").isNotNull()).select(
+        row_key().alias("row"), clean_text(F.col("hit").getField("page").getField("pagePath")).alias("landing_path"),
         _totals("bounces").alias("_bounce"), _totals("transactionRevenue").alias("_rev"))
-    return landing_pages(rows, top)
+    return landing_pages(rows.dropDuplicates(["row"]), top)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, late_hours: float = 48.0) -> DataFrame:
