@@ -89,3 +89,27 @@ def test_rows_that_land_late_are_stored(spark, odd_dir):
         part.write.parquet(f"{root}/files/{name}")
         VS.run_incremental_load(spark, f"{root}/files/*", f"{root}/store", f"{root}/progress")
     _same_multiset(VS.read_store(spark, f"{root}/store"), v.distinct())
+
+
+def test_files_of_a_delivery_follow_its_rows(spark, odd_dir, tmp_path):
+    v = read_table(spark, odd_dir, "visits").select(*EXPORT_COLUMNS)
+    months = v.groupBy(F.date_format("loaded_at", "yyyyMM").alias("m")).count().collect()
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    try:
+        loads.land_by_arrival(v, str(tmp_path / "whole"))
+        loads.land_by_arrival(v, str(tmp_path / "parts"), rows_per_file=10)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    for r in months:
+        assert len(list((tmp_path / f"whole/m{r.m}").glob("*.parquet"))) == 1
+        assert len(list((tmp_path / f"parts/m{r.m}").glob("*.parquet"))) <= -(-r["count"] // 10)
+    _same_multiset(spark.read.parquet(str(tmp_path / "parts/m*")), v)
+
+
+def test_a_day_is_stored_in_few_files(spark, sf_dir, tmp_path):
+    from visitflow.streaming import visit_stream as VS
+
+    VS.run_incremental_load(spark, f"{sf_dir}/visits.parque*", str(tmp_path / "store"), str(tmp_path / "progress"))
+    days = list((tmp_path / "store").glob("batch=*/loaded_day=*"))
+    assert len(days) > 100 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)

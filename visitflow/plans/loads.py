@@ -7,6 +7,8 @@ then consume that folder a few files per batch.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,22 @@ from visitflow.streaming import visit_stream as VS
 ARRIVAL_SLACK = "32 days"
 
 
-def land_by_arrival(df: DataFrame, landing_dir: str) -> list[str]:
+ROWS_PER_FILE = 50_000
+
+
+def land_by_arrival(df: DataFrame, landing_dir: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Replay rows as deliveries: one folder per load month, written oldest
-    first (a file stream reads older folders first), each folder range
-    partitioned on ``loaded_at`` over many tasks.  Only the list of months
-    reaches the driver.  Returns the folders in arrival order."""
+    first (a file stream reads older folders first).  A month is one file, or
+    ranges of ``loaded_at`` of about ``rows_per_file`` rows: a stream's batches
+    depend on the rows that arrive, not on how a shuffle happens to be cut.
+    Only the months and their sizes reach the driver.  Returns the folders in
+    arrival order."""
     month = F.date_format(F.col("loaded_at"), "yyyyMM")
-    months = [r[0] for r in df.select(month.alias("m")).distinct().orderBy("m").collect()]
     folders = []
-    for m in months:
+    for m, n in df.groupBy(month.alias("m")).agg(F.count(F.lit(1))).orderBy("m").collect():
         path = f"{landing_dir.rstrip('/')}/m{m}"
-        (df.where(month == m).repartitionByRange("loaded_at").sortWithinPartitions("loaded_at")
-         .write.mode("overwrite").parquet(path))
+        (df.where(month == m).repartitionByRange(ceil(n / rows_per_file), "loaded_at")
+         .sortWithinPartitions("loaded_at").write.mode("overwrite").parquet(path))
         folders.append(path)
     return folders
 

@@ -51,9 +51,11 @@ def _batch_writer(store_dir: str):
                 same_days = same_days | F.col("loaded_day").between(first, last)
             stored = (spark.read.schema("row_key string, loaded_day long, batch long").parquet(store_dir)
                       .where(same_days & (F.col("batch") != batch_id)).drop("batch"))
-            rows = rows.join(stored, (rows.row_key == stored.row_key)
+            # Stored keys grow with the data, so they are never sent through the driver.
+            rows = rows.join(stored.hint("merge"), (rows.row_key == stored.row_key)
                              & rows.loaded_day.eqNullSafe(stored.loaded_day), "left_anti")
-        rows.write.mode("overwrite").partitionBy("loaded_day").parquet(
+        # Few files a day: each later batch lists them all.
+        rows.hint("rebalance", F.col("loaded_day")).write.mode("overwrite").partitionBy("loaded_day").parquet(
             f"{store_dir.rstrip('/')}/batch={batch_id}")
     return write
 
@@ -79,16 +81,16 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 def hourly_channel_revenue(stream: DataFrame, lateness: str = "60 days") -> DataFrame:
     """Visits, buyers and revenue per (UTC start hour, cleaned channel),
     maintained under an event-time watermark that accepts rows ``lateness``
-    behind; exact re-deliveries are dropped first."""
+    behind; exact re-deliveries are dropped first, by the hash of their row, so
+    that only the few columns needed are shuffled."""
     rev = to_number(F.from_json("totals", TOTALS_SCHEMA).getField("transactionRevenue"))
-    rows = (stream.withColumn("_row_key", row_key())
-            .withColumn("event_time", F.timestamp_seconds("visit_start_time"))
+    rows = (stream.select(row_key().alias("_row_key"),
+                          utc_hour_start(F.col("visit_start_time")).alias("hour"),
+                          F.timestamp_seconds("visit_start_time").alias("event_time"),
+                          clean_text(F.col("channel_grouping")).alias("channel"),
+                          F.coalesce(rev, F.lit(0.0)).alias("_rev"))
             .withWatermark("event_time", lateness)
-            .dropDuplicates(["event_time", "_row_key"])
-            .select(utc_hour_start(F.col("visit_start_time")).alias("hour"),
-                    F.col("event_time"),
-                    clean_text(F.col("channel_grouping")).alias("channel"),
-                    F.coalesce(rev, F.lit(0.0)).alias("_rev")))
+            .dropDuplicates(["event_time", "_row_key"]))
     return (rows.groupBy(F.window("event_time", "1 hour").alias("_w"), "hour", "channel")
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_if(F.col("_rev") > 0).alias("buyers"),
