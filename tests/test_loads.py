@@ -113,3 +113,15 @@ def test_a_day_is_stored_in_few_files(spark, sf_dir, tmp_path):
     VS.run_incremental_load(spark, f"{sf_dir}/visits.parque*", str(tmp_path / "store"), str(tmp_path / "progress"))
     days = list((tmp_path / "store").glob("batch=*/loaded_day=*"))
     assert len(days) > 100 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
+def test_only_folders_of_given_days_are_read(spark, tmp_path):
+    from visitflow.streaming import visit_stream as VS
+
+    store = str(tmp_path / "store")
+    assert VS._day_folders(spark, store, [1]) == []
+    for batch in (0, 1):
+        days = spark.createDataFrame([(1, "a"), (2, "b"), (12, "c"), (None, "d")], "loaded_day long, row_key string")
+        days.write.partitionBy("loaded_day").parquet(f"{store}/batch={batch}")
+    found = [f.split("store/")[1] for f in VS._day_folders(spark, store, [2, None])]
+    assert sorted(found) == [f"batch={b}/loaded_day={d}" for b in (0, 1) for d in ("2", "__HIVE_DEFAULT_PARTITION__")]

@@ -31,9 +31,12 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+def _day_folders(spark: SparkSession, store_dir: str, days: list[int | None]) -> list[str]:
+    """The store's folders of these load days; a missing day has one, too."""
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if d is None else str(d) for d in days)
+    wanted = spark._jvm.org.apache.hadoop.fs.Path(f"{store_dir.rstrip('/')}/batch=*/loaded_day={{{names}}}")
+    found = wanted.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(wanted)
+    return [f.getPath().toString() for f in found or []]
 
 
 def _batch_writer(store_dir: str):
@@ -43,18 +46,16 @@ def _batch_writer(store_dir: str):
         day = F.floor(F.unix_micros("loaded_at") / 86_400_000_000)
         rows = (batch.withColumn("row_key", row_key()).withColumn("loaded_day", day)
                 .dropDuplicates(["row_key"]))
-        if _exists(spark, store_dir):
-            # Only the folders of the batch's own days are read; a missing day is a folder, too.
-            first, last = batch.select(day.alias("day")).agg(F.min("day"), F.max("day")).first()
-            same_days = F.col("loaded_day").isNull()
-            if first is not None:
-                same_days = same_days | F.col("loaded_day").between(first, last)
-            stored = (spark.read.schema("row_key string, loaded_day long, batch long").parquet(store_dir)
-                      .where(same_days & (F.col("batch") != batch_id)).drop("batch"))
+        # Only the folders of the batch's own days are listed and read, however large the store is.
+        days = [r.day for r in batch.select(day.alias("day")).distinct().collect()]
+        folders = _day_folders(spark, store_dir, days) if days else []
+        if folders:
+            stored = (spark.read.schema("row_key string, loaded_day long, batch long").option("basePath", store_dir)
+                      .parquet(*folders).where(F.col("batch") != batch_id).drop("batch"))
             # Stored keys grow with the data, so they are never sent through the driver.
             rows = rows.join(stored.hint("merge"), (rows.row_key == stored.row_key)
                              & rows.loaded_day.eqNullSafe(stored.loaded_day), "left_anti")
-        # Few files a day: each later batch lists them all.
+        # Few files a day: later batches of the same days list them all.
         rows.hint("rebalance", F.col("loaded_day")).write.mode("overwrite").partitionBy("loaded_day").parquet(
             f"{store_dir.rstrip('/')}/batch={batch_id}")
     return write
