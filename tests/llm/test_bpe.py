@@ -1,7 +1,12 @@
 """Encoding and decoding against the tokenizer library, text by text."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 
 from visitflow.llm import bpe
 
@@ -45,3 +50,23 @@ def test_decode_null_ids(spark, ranks):
     inverse = {v: k for k, v in ranks.items()}
     got = [r.decoded for r in bpe.decode(df, ranks).collect()]
     assert bytes(got[0]) == inverse[0] + inverse[1] and got[1] is None and bytes(got[2]) == b""
+
+
+def test_ids_as_bytes(spark):
+    df = spark.createDataFrame([(0, [1, 70_000]), (1, None), (2, []), (3, [5])], "k int, ids array<int>").coalesce(1)
+    got = {r.k: r.b for r in df.select("k", bpe.ids_as_bytes("ids").alias("b")).collect()}
+    assert got == {0: np.array([1, 70_000], "<u4").tobytes(), 1: None, 2: b"", 3: b"\x05\0\0\0"}
+
+
+def test_remembered_words_are_small(ranks):
+    words = [b"made%dup" % (i * 7_919) for i in range(50_000)]
+    chunk = pa.RecordBatch.from_pylist([{"words": zstandard.compress(b"\xff".join(words))}])
+    schema = pa.schema([("id_counts", pa.binary()), ("ids", pa.binary())])
+    encoded = bpe._encode_words(ranks, schema)(iter([chunk]))
+    tracemalloc.start()
+    try:
+        next(encoded)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held / len(words) < 300

@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 BLOCK_CHARS = 14_000_000
 """Documents are put in blocks of about this many characters."""
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 500_000
 """Pre-tokens that one task remembers before it starts its dictionary anew."""
 _SEPARATOR = b"\xff"  # never occurs in UTF-8
 _LEVEL = 9  # of compression
@@ -67,9 +68,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts of documents in blocks of about BLOCK_CHARS characters."""
     keys, texts, size = [], [], 0
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            keys.append(key)
-            texts.append(text or "")
+        for key, text in zip(batch.column(0), batch.column(1)):
+            keys.append(key.as_py())
+            texts.append(text.as_py() or "")
             size += len(texts[-1])
             if size >= BLOCK_CHARS:
                 yield keys, texts
@@ -91,7 +92,7 @@ def _explode(pattern: str, buckets: int, schema: pa.Schema):
                 sizes.append(len(found))
                 sequence.append(np.array([numbers.setdefault(w, len(numbers)) for w in found],
                                          np.uint32))
-            del texts
+            texts.clear()  # the list itself is still held by its maker
             yield pa.RecordBatch.from_pylist(
                 [{"block": block, "bucket": n % buckets, "keys": keys, "sizes": sizes}], schema)
             words = [w.encode() for w in numbers]
@@ -121,7 +122,7 @@ def _encode_words(ranks: dict[bytes, int], schema: pa.Schema):
     def run(batches):
         core = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                  special_tokens={})._core_bpe
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}  # ids as four bytes each, a third of a list's size
         for batch in batches:
             for row in batch.to_pylist():
                 packed = row.pop("words")
@@ -131,10 +132,10 @@ def _encode_words(ranks: dict[bytes, int], schema: pa.Schema):
                     ids = []
                     for word in zstandard.decompress(packed).split(_SEPARATOR):
                         if word not in known:
-                            known[word] = core.encode_single_piece(word)
+                            known[word] = array("I", core.encode_single_piece(word)).tobytes()
                         ids.append(known[word])
-                    row["id_counts"] = _pack(np.array([len(x) for x in ids]))
-                    row["ids"] = _pack(np.array([i for x in ids for i in x]))
+                    row["id_counts"] = _pack(np.array([len(x) // 4 for x in ids]))
+                    row["ids"] = _pack(np.frombuffer(b"".join(ids), np.uint32))
                 yield pa.RecordBatch.from_pylist([row], schema)
     return run
 
@@ -204,6 +205,12 @@ def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
     return pa.array(table, pa.binary())
 
 
+def _cut(data: pa.Buffer, ends: np.ndarray, lists: pa.Array) -> pa.Array:
+    """``data`` cut at ``ends`` without a copy of it; NULL where ``lists`` are."""
+    whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), data])
+    return pc.if_else(lists.is_valid(), whole, pa.scalar(None, pa.binary())) if lists.null_count else whole
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
            into: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids of each row stand for.
@@ -220,10 +227,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
         offsets = np.frombuffer(found.buffers()[1], np.int32)[found.offset:][:len(found) + 1]
         data = found.buffers()[2]
-        whole = pa.Array.from_buffers(
-            pa.binary(), len(lists),
-            [None, pa.py_buffer(offsets[ends].astype(np.int32).tobytes()), data])
-        return pc.if_else(lists.is_valid(), whole, pa.scalar(None, pa.binary()))
+        return _cut(found.buffers()[2], offsets[ends], lists)
 
     return encoded.withColumn(into, to_bytes(F.col(ids)))
 
@@ -231,5 +235,5 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids",
 @F.arrow_udf(BinaryType())
 def ids_as_bytes(lists: pa.Array) -> pa.Array:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return pa.array([v.values.to_numpy().astype("<u4").tobytes() if v.is_valid else None
-                     for v in lists], pa.binary())
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+    return _cut(pa.py_buffer(lists.flatten().to_numpy().astype("<i4", copy=False)), 4 * ends, lists)
