@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from visitflow.functions.text import AD_CONTENT_RULES, apply_rules, clean_text
@@ -27,3 +29,11 @@ def test_ad_content_dates_with_unicode_digits(spark):
     got = _clean(spark, ["ad 3/11/14 foo", "ad ٣/١١/١٤ foo", "plain"],
                  AD_CONTENT_RULES)
     assert got == ["daily ad display foo", "daily ad display foo", "plain"]
+
+
+def test_long_texts_are_cleaned_in_linear_time(spark):
+    started = time.monotonic()
+    rows = spark.createDataFrame([("a b " * 100_000,), ("x\n" + "y" * 1000 + " None\nz",)], "t string")
+    long, marked = (r[0] for r in rows.select(clean_text(F.col("t"))).collect())
+    assert len(long) == 399_999 and marked == "x\nnot_available\nz"
+    assert time.monotonic() - started < 60
